@@ -6,7 +6,12 @@ filters, weights (in exact tenths), ranks and ties, written as plain SQL.
 
 # Shared common table expressions: weighted history, the three tallies, the seen set,
 # per-key top lists, the probed queries and the cascade.
-RULE_CTES = """
+def rule_ctes(history: str = "searches", queries: str = "search_queries") -> str:
+    """The cascade's common table expressions over the named history and query relations."""
+    return _RULE_CTES.replace("{history}", history).replace("{queries}", queries)
+
+
+_RULE_CTES = """
 weighted AS (
     SELECT user_location_city AS city, orig_destination_distance AS dist, user_id AS usr,
            srch_destination_id AS dest, hotel_country AS country, hotel_market AS market,
@@ -15,7 +20,7 @@ weighted AS (
            CAST((year(date_time) - 2012) * 12 + (month(date_time) - 12) AS BIGINT)
              * CAST((year(date_time) - 2012) * 12 + (month(date_time) - 12) AS BIGINT)
              * (30 + 176 * CAST(is_booking AS BIGINT)) AS w10
-    FROM searches
+    FROM {history}
 ),
 tally_a AS (
     SELECT city, dist, label, SUM(m) AS units FROM weighted
@@ -55,7 +60,7 @@ top_c AS (SELECT usr, dest, country, market, list(label ORDER BY rank) AS labels
 q AS (
     SELECT id, user_location_city AS city, orig_destination_distance AS dist, user_id AS usr,
            srch_destination_id AS dest, hotel_country AS country, hotel_market AS market
-    FROM search_queries
+    FROM {queries}
 ),
 probed AS (
     SELECT q.id,
@@ -87,6 +92,8 @@ cascade AS (
 )
 """
 
+RULE_CTES = rule_ctes()
+
 MONTH_RECENCY_WEIGHTS_SQL = """
 SELECT date_time, is_booking,
        CAST((year(date_time) - 2012) * 12 + (month(date_time) - 12) AS INTEGER) AS month_index,
