@@ -47,14 +47,14 @@ def recency_weight(m: Column, booking: Column) -> Column:
 def parse_date(text: Column | str) -> Column:
     """Trimmed yyyy-MM-dd text to a date; anything else, or null, gives null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(F.trim(text), F.lit(DATE_FORMAT))
+    return F.try_to_date(F.trim(text), DATE_FORMAT)
 
 
 def parse_checkin(text: Column | str, repair_date: str = CHECKIN_REPAIR_DATE) -> Column:
     """Check-in parse with the day-zero repair: trimmed text ending in '00' becomes ``repair_date``."""
     text = F.col(text) if isinstance(text, str) else text
     t = F.trim(text)
-    return F.try_to_date(F.when(t.endswith("00"), F.lit(repair_date)).otherwise(t), F.lit(DATE_FORMAT))
+    return F.try_to_date(F.when(t.endswith("00"), F.lit(repair_date)).otherwise(t), DATE_FORMAT)
 
 
 def date_feature_columns(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -24,16 +25,22 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, digits) + 0.0
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item(), digits)
@@ -56,4 +63,4 @@ def assert_matches(spark_df, base_dir: str, sql: str, digits: int = 6) -> None:
     g, w = rows(got, digits), rows(want, digits)
     assert len(g) == len(w), (len(g), len(w))
     mismatched = [(a, b) for a, b in zip(g, w) if a != b]
-    assert not mismatched, mismatched[:5]
+    assert not mismatched, str(mismatched[:2])[:3000]
