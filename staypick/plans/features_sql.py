@@ -199,3 +199,27 @@ SELECT * FROM (VALUES
 UNION ALL
 SELECT "check", n FROM (UNPIVOT nulls ON COLUMNS(*) INTO NAME "check" VALUE n)
 """
+
+DISTANCE_TALLY_UPSERT_SQL = """
+SELECT user_location_city, orig_destination_distance, hotel_cluster,
+       CAST(sum((year(date_time) - 2012) * 12 + (month(date_time) - 12)) AS DOUBLE) AS score,
+       CAST(count(*) AS BIGINT) AS rows
+FROM searches
+WHERE user_location_city IS NOT NULL AND orig_destination_distance IS NOT NULL
+GROUP BY ALL
+"""
+
+AFFINITY_UPSERT_SQL = """
+WITH counts AS (
+    SELECT srch_destination_id, hotel_country, hotel_market, hotel_cluster,
+           CAST(sum(is_booking) AS BIGINT) AS bookings, CAST(count(*) AS BIGINT) AS events
+    FROM searches
+    WHERE srch_destination_id IS NOT NULL AND hotel_country IS NOT NULL AND hotel_market IS NOT NULL
+    GROUP BY ALL
+),
+scored AS (SELECT *, 0.85 * bookings + 0.15 * events AS score FROM counts)
+SELECT srch_destination_id, hotel_country, hotel_market, hotel_cluster, bookings, events,
+       CAST(score AS DOUBLE) / CAST(sum(score) OVER (PARTITION BY srch_destination_id, hotel_country, hotel_market) AS DOUBLE)
+           AS score_share
+FROM scored
+"""
