@@ -55,10 +55,41 @@ def top_k_positions(values: Column | str, k: int = S.LIST_LENGTH) -> Column:
 
 
 def l1_normalize(values: Column | str) -> Column:
-    """Each value over the sum of absolute values; an all-zero row stays all zero."""
+    """Each value over the sum of absolute values; an all-zero row stays all zero.
+
+    The sum is taken in ``aggregate``'s finish step, so it is computed once per row and
+    not once per element (a scalar captured inside a lambda is re-evaluated per element).
+    """
+    values = _col(values)
+    return F.aggregate(
+        values,
+        F.lit(0.0),
+        lambda acc, x: acc + F.abs(x),
+        lambda total: F.transform(values, lambda x: F.when(total == 0, F.lit(0.0)).otherwise(x / total)),
+    )
+
+
+def softmax(values: Column | str) -> Column:
+    """exp(x - max) over its sum, each row's max and sum computed once."""
+    values = _col(values)
+    shifted = F.aggregate(
+        values,
+        F.lit(float("-inf")),
+        lambda acc, x: F.greatest(acc, x),
+        lambda top: F.transform(values, lambda x: F.exp(x - top)),
+    )
+    return F.aggregate(
+        shifted, F.lit(0.0), lambda acc, x: acc + x, lambda total: F.transform(shifted, lambda x: x / total)
+    )
+
+
+def centred(values: Column | str) -> Column:
+    """Each value minus the row mean, the mean computed once per row."""
     values = _col(values)
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    return F.transform(values, lambda x: F.when(total == 0, F.lit(0.0)).otherwise(x / total))
+    n = F.size(values).cast("double")
+    return F.aggregate(
+        values, F.lit(0.0), lambda acc, x: acc + x, lambda total: F.transform(values, lambda x: x - total / n)
+    )
 
 
 def weighted_sum(arrays: Sequence[Column], weights: Sequence[float]) -> Column:
