@@ -183,7 +183,7 @@ def _grouping_id(cols: tuple[str, ...], grouped: tuple[str, ...]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in grouped)
 
 
-def rule_tallies(history: DataFrame, tiers: tuple[Tier, ...] = CASCADE) -> dict[str, DataFrame]:
+def rule_tallies(history: DataFrame, tiers: tuple[Tier, ...] = CASCADE, weighted: bool = False) -> dict[str, DataFrame]:
     """All tiers' top-k arrays and the block sets, from one pass over the history.
 
     One GROUPING SETS aggregate (one scan, one shuffle) computes every tier's sums, each
@@ -191,10 +191,13 @@ def rule_tallies(history: DataFrame, tiers: tuple[Tier, ...] = CASCADE) -> dict[
     flag. A second aggregate on (set, key) ranks all tiers at once. The per-tier frames
     returned are filters of that one result, so the planner reuses its exchanges.
 
+    With ``weighted`` the input already holds the key columns, the label and summable
+    ``_m`` and ``_w10`` columns (for example running sums kept by a stream).
+
     Returns ``{tier name: (keys..., top)}`` and ``{"block:" + tier name: keys}``.
     """
     cols = tuple(list(KEY_COLUMNS) + [S.LABEL])
-    w = weigh(history)
+    w = history if weighted else weigh(history)
     sets: list[tuple[str, ...]] = []
     aggs: list[Column] = []
     gids: dict[str, int] = {}
