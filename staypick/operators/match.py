@@ -32,31 +32,45 @@ def _eligible(tier: Tier) -> Column:
     return all_present(tier.query_present) & all_absent(tier.query_absent)
 
 
-def probe_tier(queries: DataFrame, top: DataFrame, tier: Tier, blocked: DataFrame | None = None) -> DataFrame:
-    """Add ``labels_<tier>`` (array<int>, [] when nothing matched) to every query row.
+def tier_labels(
+    queries: DataFrame, top: DataFrame, tier: Tier, blocked: DataFrame | None = None, id_col: str = S.QUERY_ID
+) -> DataFrame:
+    """(id, labels_<tier>) for the queries the tier answers; others are absent.
 
-    ``top`` is the tier's (keys..., top) frame. Queries that the tier never probes (a
-    missing tier-A key, a tier-B query with a distance) skip the join entirely, so they
-    cannot pile up on the partition of a null key.
+    ``top`` is the tier's (keys..., top) frame. Only queries the tier probes take part
+    (a missing tier-A key or a tier-B query with a distance never reaches the join, so
+    null keys cannot pile up on one partition), and a query whose exact context is in
+    ``blocked`` is removed first by a null-safe anti join.
     """
     out_col = labels_col(tier)
     right = top.select(*tier.keys, F.transform("top", lambda e: e["label"]).alias(out_col))
-    cond = _eligible(tier)
-    probed = queries.where(cond)
-    skipped = queries.where(~cond)
+    probed = queries.where(_eligible(tier)).select(id_col, *{*tier.keys, *(blocked.columns if blocked is not None else [])})
     if blocked is not None:
-        marker = blocked.select(*blocked.columns).withColumn("_blocked", F.lit(True))
-        probed = null_safe_join(probed, marker, list(blocked.columns), "left")
-        probed_hit = probed.where(F.col("_blocked").isNull()).drop("_blocked")
-        probed_blocked = probed.where(F.col("_blocked").isNotNull()).drop("_blocked")
-        skipped = skipped.unionByName(probed_blocked)
-        probed = probed_hit
+        keys = list(blocked.columns)
+        renamed = blocked.select(*[F.col(c).alias(f"_b_{c}") for c in keys])
+        cond = None
+        for c in keys:
+            part = probed[c].eqNullSafe(renamed[f"_b_{c}"])
+            cond = part if cond is None else cond & part
+        probed = probed.join(renamed, cond, "left_anti")
     if tier.null_safe:
-        joined = null_safe_join(probed, right, list(tier.keys), "left")
+        joined = null_safe_join(probed, right, list(tier.keys), "inner")
     else:
-        joined = probed.join(right, list(tier.keys), "left")
-    joined = joined.withColumn(out_col, F.coalesce(F.col(out_col), _empty_labels()))
-    return joined.unionByName(skipped.withColumn(out_col, _empty_labels()))
+        joined = probed.join(right, list(tier.keys), "inner")
+    return joined.select(id_col, out_col)
+
+
+def probe_tier(queries: DataFrame, top: DataFrame, tier: Tier, blocked: DataFrame | None = None) -> DataFrame:
+    """Add ``labels_<tier>`` (array<int>, [] when nothing matched) to every query row.
+
+    The tier's answers are joined back on the unique query id, so every query is kept
+    and the plan stays linear in the number of tiers.
+    """
+    out_col = labels_col(tier)
+    answers = tier_labels(queries, top, tier, blocked)
+    return queries.join(answers, S.QUERY_ID, "left").withColumn(
+        out_col, F.coalesce(F.col(out_col), _empty_labels())
+    )
 
 
 def _tagger(name: str):
@@ -124,10 +138,22 @@ def match_queries(
         ]
         history = relevant_history(history, queries, minimal)
     tallies = rule_tallies(history.select(*KEY_COLUMNS, S.LABEL, S.EVENT_TIME, S.BOOKING), tiers)
+    return cascade(queries, tallies, tiers, k)
+
+
+def cascade(queries: DataFrame, tallies: dict[str, DataFrame], tiers: tuple[Tier, ...] = CASCADE, k: int = S.LIST_LENGTH) -> DataFrame:
+    """Queries with each tier's labels and the cascade's ``labels``/``tiers``.
+
+    Every tier answers from the base queries; the answers are joined back by id.
+    """
     out = queries
     for t in tiers:
-        blocked = tallies.get("block:" + t.name)
-        out = probe_tier(out, tallies[t.name], t, blocked)
+        answers = tier_labels(queries, tallies[t.name], t, tallies.get("block:" + t.name))
+        out = out.join(answers, S.QUERY_ID, "left")
+    out = out.select(
+        *[c for c in out.columns if not c.startswith("labels_")],
+        *[F.coalesce(F.col(labels_col(t)), _empty_labels()).alias(labels_col(t)) for t in tiers],
+    )
     return out.select("*", *cascade_columns(tiers, k))
 
 
