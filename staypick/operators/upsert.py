@@ -48,6 +48,7 @@ class SumTable:
         self.measures = list(measures)
         self.route = list(route or keys)
         self.buckets = buckets
+        self._merged: set[str] | None = None
 
     @property
     def table_path(self) -> str:
@@ -61,9 +62,14 @@ class SumTable:
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.route]), F.lit(self.buckets)).cast("int")
 
     def merged(self) -> set[str]:
-        if not _exists(self.spark, self.manifest_path):
-            return set()
-        return {r["batch"] for r in self.spark.read.parquet(self.manifest_path).select("batch").collect()}
+        """Names of merged batches (read once, then kept up to date by :meth:`merge`)."""
+        if self._merged is None:
+            if _exists(self.spark, self.manifest_path):
+                rows = self.spark.read.parquet(self.manifest_path).select("batch").collect()
+                self._merged = {r["batch"] for r in rows}
+            else:
+                self._merged = set()
+        return set(self._merged)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path)
@@ -75,7 +81,7 @@ class SumTable:
         """
         if name in self.merged():
             return []
-        batch = batch_sums.withColumn(BUCKET, self.bucket())
+        batch = checkpoint(batch_sums.withColumn(BUCKET, self.bucket()))
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if touched:
             parts = [batch.select(*self.keys, *self.measures, BUCKET)]
@@ -95,9 +101,29 @@ class SumTable:
             [(name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "batch string, merged_at timestamp_ntz"
         )
         entry.write.mode("append").parquet(self.manifest_path)
+        self._merged = self.merged() | {name}
         return touched
 
 
+MONTH = "_month"
+
+
+def stage_by_month(log: DataFrame, time_col: str, path: str) -> DataFrame:
+    """Write the log once, partitioned by calendar month, and return it read back.
+
+    Each monthly batch is then one partition read (partition pruning) instead of a filter
+    over the whole log.
+    """
+    staged = log.withColumn(MONTH, F.date_format(F.col(time_col), "yyyy-MM"))
+    staged.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    return log.sparkSession.read.parquet(path)
+
+
+def staged_months(staged: DataFrame) -> list[str]:
+    """The month partitions present, in order (one row per month)."""
+    return [r[MONTH] for r in staged.select(MONTH).distinct().orderBy(MONTH).collect() if r[MONTH] is not None]
+
+
 def month_starts(log: DataFrame, time_col: str) -> list[dt.date]:
     """First days of the calendar months present, in order (one row per month)."""
     months = log.select(F.trunc(F.col(time_col), "month").alias("m")).distinct().orderBy("m").collect()

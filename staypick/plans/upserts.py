@@ -9,7 +9,7 @@ from staypick import schema as S
 from staypick.functions.dates import month_index
 from staypick.operators.affinity import affinity_counts, affinity_shares
 from staypick.operators.joins import all_present
-from staypick.operators.upsert import BUCKET, SumTable, month_batch, month_starts
+from staypick.operators.upsert import BUCKET, MONTH, SumTable, stage_by_month, staged_months
 from staypick.session import checkpoint, new_output_dir
 from staypick.sources.tables import SEARCHES, read_table
 
@@ -31,12 +31,15 @@ def merge_distance_tally_month(table: SumTable, batch: DataFrame, name: str) ->
 
 
 def distance_tally_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the history month by month into a stored tier A tally; return the final table."""
+    """Merge the history month by month into a stored tier A tally; return the final table.
+
+    The history is staged once by month; each month is then merged as one batch.
+    """
     root = out_dir or new_output_dir(spark, "distance_tally_upsert")
-    log = read_table(spark, base_dir, SEARCHES)
+    staged = stage_by_month(read_table(spark, base_dir, SEARCHES), S.EVENT_TIME, f"{root}/incoming")
     table = distance_tally_table(spark, root)
-    for start in month_starts(log, S.EVENT_TIME):
-        merge_distance_tally_month(table, month_batch(log, S.EVENT_TIME, start), start.strftime("%Y-%m"))
+    for month in staged_months(staged):
+        merge_distance_tally_month(table, staged.where(F.col(MONTH) == month), month)
     return table.table().select(
         *TALLY_KEYS, F.col("units").cast("double").alias("score"), F.col("rows").cast("bigint").alias("rows")
     )
@@ -63,10 +66,10 @@ def refresh_affinity(table: SumTable, root: str, buckets: list[int]) -> None:
 def affinity_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the history month by month into stored context counts, refreshing shares each time."""
     root = out_dir or new_output_dir(spark, "affinity_upsert")
-    log = read_table(spark, base_dir, SEARCHES)
+    staged = stage_by_month(read_table(spark, base_dir, SEARCHES), S.EVENT_TIME, f"{root}/incoming")
     table = affinity_count_table(spark, root)
-    for start in month_starts(log, S.EVENT_TIME):
-        touched = table.merge(affinity_counts(month_batch(log, S.EVENT_TIME, start)), start.strftime("%Y-%m"))
+    for month in staged_months(staged):
+        touched = table.merge(affinity_counts(staged.where(F.col(MONTH) == month)), month)
         refresh_affinity(table, root, touched)
     return spark.read.parquet(f"{root}/affinity").select(
         *S.CONTEXT, S.LABEL, F.col("bookings").cast("bigint"), F.col("events").cast("bigint"), "score_share"
