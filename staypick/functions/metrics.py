@@ -21,3 +21,23 @@ def mean_reciprocal_rank(
 ) -> DataFrame:
     """One row: ``map5`` over all rows of ``scored`` (0.0 for an empty input)."""
     return scored.agg(F.coalesce(F.avg(reciprocal_rank(labels, truth, k)), F.lit(0.0)).alias("map5"))
+
+
+def map5_from_probs(
+    scored: DataFrame, probs: str = "probs", truth: str = S.LABEL, k: int = S.LIST_LENGTH, legacy: bool = False
+) -> DataFrame:
+    """One row ``map5`` from probability rows: the mean reciprocal rank of the true class.
+
+    The list is the ``k`` most likely classes. With ``legacy`` the original evaluation
+    metric is reproduced instead: its list starts with the least likely class, followed
+    by the ``k - 1`` most likely ones, and the mean is negated.
+    """
+    from staypick.functions.arrays import top_k_positions
+
+    top = top_k_positions(probs, k)
+    if legacy:
+        worst = F.element_at(top_k_positions(F.transform(F.col(probs), lambda x: -x), 1), 1)
+        top = F.concat(F.array(worst), F.slice(top_k_positions(probs, k), 1, k - 1))
+    rr = reciprocal_rank(top.cast("array<int>"), truth, k)
+    mean = F.coalesce(F.avg(rr), F.lit(0.0))
+    return scored.agg((-mean if legacy else mean).alias("map5"))

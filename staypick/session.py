@@ -83,3 +83,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     limit_rows = max_bytes // row_bytes(df.schema)
     n = df.limit(limit_rows + 1).count()
     return F.broadcast(df) if n <= limit_rows else df
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header; a missing value is an empty field."""
+    df.write.mode("overwrite").option("header", True).option("emptyValue", "").option("nullValue", "").csv(path)

@@ -48,3 +48,29 @@ def test_medium_rule_evaluation(spark, medium):
     assert_matches(
         evaluation.rule_holdout_evaluation(spark, medium), medium, evaluation_sql.RULE_HOLDOUT_EVALUATION_SQL, digits=9
     )
+
+
+def test_map5_worked_case_standard_and_as_written(spark):
+    from staypick.functions.metrics import map5_from_probs
+
+    probs = [0.30, 0.25, 0.20, 0.12, 0.08, 0.05]
+    df = spark.createDataFrame([(probs, t) for t in (0, 3, 4, 5)], "probs array<double>, hotel_cluster int")
+    assert round(map5_from_probs(df).collect()[0]["map5"], 6) == 0.3625
+    assert round(map5_from_probs(df, legacy=True).collect()[0]["map5"], 6) == -0.425
+
+
+def test_csv_sinks_round_trip(spark, small, tmp_path):
+    from staypick.session import write_csv_table
+    from staypick.sources.lists import read_ranked_lists, write_ranked_lists
+
+    # ranked lists, including an empty one
+    lists = spark.createDataFrame([(1, [5, 10, 2]), (2, []), (3, [1, 2, 3, 4, 6])], "id bigint, labels array<int>")
+    write_ranked_lists(lists, str(tmp_path / "lists"))
+    back = {r["id"]: r["labels"] for r in read_ranked_lists(spark, str(tmp_path / "lists")).collect()}
+    assert back == {1: [5, 10, 2], 2: [], 3: [1, 2, 3, 4, 6]}
+    text = "".join(p.read_text() for p in sorted((tmp_path / "lists").glob("part-*")))
+    assert "2,\n" in text and '""' not in text
+    truth = spark.createDataFrame([(1, 3), (2, None)], "id bigint, hotel_cluster int")
+    write_csv_table(truth, str(tmp_path / "truth"))
+    again = spark.read.option("header", True).schema("id bigint, hotel_cluster int").csv(str(tmp_path / "truth"))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, truth.collect()), key=repr)
