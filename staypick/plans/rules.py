@@ -131,3 +131,21 @@ def rule_recommender(spark: SparkSession, base_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_output_dir(spark, "rule_recommender")
     lists = run_rule_recommender(_history(spark, base_dir), _queries(spark, base_dir), out_dir)
     return lists.select(S.QUERY_ID, join_labels("labels").alias(S.LABEL))
+
+
+def rule_coverage_by_destination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per query destination: queries, those the rules answer, and the tier of each first label.
+
+    Shows where the match rules never fire, so the blend carries the whole list there.
+    """
+    queries = _queries(spark, base_dir)
+    lists = rule_lists(_history(spark, base_dir), queries)
+    first = F.try_element_at(F.col("tiers"), F.lit(1))
+    per = lists.join(queries.select(S.QUERY_ID, S.DEST), S.QUERY_ID)
+    return per.groupBy(S.DEST).agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count(first).alias("answered"),
+        F.count(F.when(first == "A", 1)).alias("first_a"),
+        F.count(F.when(first == "B", 1)).alias("first_b"),
+        F.count(F.when(first == "C", 1)).alias("first_c"),
+    )

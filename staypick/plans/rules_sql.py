@@ -157,3 +157,13 @@ GROUP BY t.tier
 RULE_RECOMMENDER_SQL = "WITH " + RULE_CTES + """
 SELECT id, array_to_string(list_transform(kept, lambda s: s.label), ' ') AS hotel_cluster FROM cascade
 """
+RULE_COVERAGE_BY_DESTINATION_SQL = "WITH " + RULE_CTES + """
+SELECT q.srch_destination_id,
+       CAST(count(*) AS BIGINT) AS queries,
+       CAST(count(*) FILTER (WHERE len(c.kept) > 0) AS BIGINT) AS answered,
+       CAST(count(*) FILTER (WHERE c.kept[1].tier = 'A') AS BIGINT) AS first_a,
+       CAST(count(*) FILTER (WHERE c.kept[1].tier = 'B') AS BIGINT) AS first_b,
+       CAST(count(*) FILTER (WHERE c.kept[1].tier = 'C') AS BIGINT) AS first_c
+FROM cascade c JOIN search_queries q ON q.id = c.id
+GROUP BY q.srch_destination_id
+"""

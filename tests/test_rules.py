@@ -21,6 +21,7 @@ JOBS = [
     ("match_cascade_long", rules_sql.MATCH_CASCADE_LONG_SQL),
     ("tier_contribution", rules_sql.TIER_CONTRIBUTION_SQL),
     ("rule_recommender", rules_sql.RULE_RECOMMENDER_SQL),
+    ("rule_coverage_by_destination", rules_sql.RULE_COVERAGE_BY_DESTINATION_SQL),
 ]
 
 
