@@ -90,3 +90,24 @@ def test_quantile_cuts_are_monotone(spark, small, tmp_path):
     for values in by_feature.values():
         ordered = [c for _, c in sorted(values)]
         assert ordered == sorted(ordered)
+
+
+def test_forest_grows_one_shard_at_a_time_and_resumes(spark, small, tmp_path):
+    # Three classes (cluster mod 3) so that 500-row shards can cover every class.
+    raw = read_table(spark, small, "searches")
+    history = raw.withColumn(S.LABEL, F.col(S.LABEL) % 3)
+    destinations = read_table(spark, small, "destinations")
+    affinity = write_affinity(history, str(tmp_path / "aff"))
+    forest = ShardForest(str(tmp_path / "forest"), shard_rows=500, n_classes=3, max_depth=4)
+    eligible = forest.eligible_shards(history)
+    assert len(eligible) >= 2
+    first = forest.fit(history, destinations, affinity, max_new_trees=1)
+    assert first == eligible[:1]
+    resumed = ShardForest(str(tmp_path / "forest"), shard_rows=500, n_classes=3, max_depth=4)
+    rest = resumed.fit(history, destinations, affinity)
+    assert rest == eligible[1:]
+    assert resumed.fit(history, destinations, affinity) == []
+    assert resumed.finished(spark) == eligible
+    queries = query_features(typed_queries(spark, small), destinations, affinity)
+    for r in resumed.score(queries).collect():
+        assert len(r["probs"]) == 3 and abs(sum(r["probs"]) - 1) < 1e-9
