@@ -41,3 +41,15 @@ def with_stored_position(df: DataFrame, pos_col: str = POSITION) -> DataFrame:
     )
     out = located.join(F.broadcast(offsets), "_file").withColumn(pos_col, F.col("_offset") + F.col("_row"))
     return out.drop("_file", "_row", "_offset")
+
+
+def read_side_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A side table (destination features, a submission template) from parquet or headed CSV.
+
+    CSV types are inferred, which costs one extra pass; parquet carries its own schema.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    raise ValueError(f"unsupported side-table format {fmt!r}")

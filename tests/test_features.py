@@ -99,3 +99,9 @@ def test_feature_matrix_has_273_features(spark, small):
     assert sizes == {len(S.FEATURE_NAMES)} == {273}
     n_queries = duck(small, "select count(*) from search_queries").iloc[0, 0]
     assert fm.count() == n_queries
+
+
+def test_score_shares_sum_to_one_per_context(spark, odd):
+    long = features.affinity_long(spark, odd)
+    sums = long.groupBy(*S.CONTEXT).agg(F.sum("score_share").alias("s")).collect()
+    assert sums and all(abs(r["s"] - 1) < 1e-9 for r in sums)

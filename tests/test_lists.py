@@ -85,3 +85,12 @@ def test_hybrid_has_five_labels_and_rule_prefix(spark, small):
     for r in out.collect():
         labels = r["hotel_cluster"].split(" ")
         assert len(labels) == len(set(labels)) == 5
+
+
+def test_rule_list_is_a_prefix_of_the_hybrid_list(spark, odd):
+    from staypick.plans import rules
+
+    rule = {r["id"]: r["hotel_cluster"].split(" ") if r["hotel_cluster"] else [] for r in rules.rule_recommender(spark, odd).collect()}
+    for r in lists.hybrid_recommender(spark, odd).collect():
+        final = r["hotel_cluster"].split(" ")
+        assert final[: len(rule[r["id"]])] == rule[r["id"]]
