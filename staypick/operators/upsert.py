@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from staypick.session import checkpoint
 
@@ -23,15 +22,18 @@ BUCKET = "_bucket"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether ``path`` exists, asked of its Hadoop file system (no parquet footer is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 class SumTable:
-    """A stored table of additive ``measures`` per ``keys``, merged batch by batch."""
+    """A stored table of additive ``measures`` per ``keys``, merged batch by batch.
+
+    ``buckets`` sets how finely a merge can rewrite the table: a batch rewrites only the
+    buckets its keys fall in, so large tables want more buckets than small ones.
+    """
 
     def __init__(
         self,
@@ -40,7 +42,7 @@ class SumTable:
         keys: Sequence[str],
         measures: Sequence[str],
         route: Sequence[str] | None = None,
-        buckets: int = 64,
+        buckets: int = 16,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -90,7 +92,8 @@ class SumTable:
                 parts.append(old)
             combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
             summed = combined.groupBy(*self.keys, BUCKET).agg(*[F.sum(m).alias(m) for m in self.measures])
-            summed = checkpoint(summed)
+            # One task per bucket, so each rewritten partition is one file.
+            summed = checkpoint(summed.repartition(BUCKET))
             (
                 summed.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -54,7 +54,7 @@ def refresh_affinity(table: SumTable, root: str, buckets: list[int]) -> None:
     if not buckets:
         return
     counts = table.table().where(F.col(BUCKET).isin(buckets))
-    shares = checkpoint(affinity_shares(counts.drop(BUCKET)).withColumn(BUCKET, table.bucket()))
+    shares = checkpoint(affinity_shares(counts.drop(BUCKET)).withColumn(BUCKET, table.bucket()).repartition(BUCKET))
     (
         shares.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
