@@ -22,13 +22,13 @@ def affinity_long(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_affinity(history: DataFrame, out_dir: str) -> DataFrame:
     """Compute the affinity once, write the wide table, return the array form read back."""
     long = write_table(affinity_long_rows(history), f"{out_dir}/affinity_long")
-    affinity_pivot(long).write.mode("overwrite").parquet(f"{out_dir}/affinity_pivot")
+    affinity_pivot(long).write.mode("errorifexists").parquet(f"{out_dir}/affinity_pivot")
     return write_table(affinity_vectors(long), f"{out_dir}/affinity_vectors")
 
 
 def write_feature_names(spark: SparkSession, out_dir: str) -> None:
     names = spark.createDataFrame(list(enumerate(S.FEATURE_NAMES)), "position int, name string")
-    names.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/feature_names")
+    names.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/feature_names")
 
 
 def typed_queries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,8 +41,12 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/staypick/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as parquet and return the table read back, cutting the lineage."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as parquet and return the table read back, cutting the lineage.
+
+    By default an existing folder is an error, never replaced: jobs write below fresh
+    folders of their own.
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -87,4 +91,4 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
 
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; a missing value is an empty field."""
-    df.write.mode("overwrite").option("header", True).option("emptyValue", "").option("nullValue", "").csv(path)
+    df.write.mode("errorifexists").option("header", True).option("emptyValue", "").option("nullValue", "").csv(path)

@@ -42,7 +42,7 @@ def collapse_copies(df: DataFrame, keys: tuple[str, ...] = (S.QUERY_ID, MODEL),
 
 def store_probs(df: DataFrame, path: str) -> DataFrame:
     """Write the keyed probability table and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -51,6 +51,7 @@ def test_medium_rule_evaluation(spark, medium):
 
 
 def test_map5_worked_case_standard_and_as_written(spark):
+    # Made-up probabilities for the test.
     from staypick.functions.metrics import map5_from_probs
 
     probs = [0.30, 0.25, 0.20, 0.12, 0.08, 0.05]
@@ -63,7 +64,7 @@ def test_csv_sinks_round_trip(spark, small, tmp_path):
     from staypick.session import write_csv_table
     from staypick.sources.lists import read_ranked_lists, write_ranked_lists
 
-    # ranked lists, including an empty one
+    # Made-up ranked lists for the test, including an empty one.
     lists = spark.createDataFrame([(1, [5, 10, 2]), (2, []), (3, [1, 2, 3, 4, 6])], "id bigint, labels array<int>")
     write_ranked_lists(lists, str(tmp_path / "lists"))
     back = {r["id"]: r["labels"] for r in read_ranked_lists(spark, str(tmp_path / "lists")).collect()}

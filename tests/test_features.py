@@ -51,6 +51,7 @@ def test_stored_order_jobs_match_sql(spark, request, where):
 
 
 def test_affinity_worked_case(spark):
+    # Made-up log rows for the test: one context, and one row with a missing market.
     rows = [(7, 3, 4, 2, 0), (7, 3, 4, 10, 1), (7, 3, 4, 5, 0), (7, 3, 4, 8, 1), (7, 3, 4, 9, 0), (7, 3, None, 6, 0)]
     log = spark.createDataFrame(
         rows, f"{S.DEST} bigint, {S.COUNTRY} int, {S.MARKET} int, {S.LABEL} int, {S.BOOKING} int"
@@ -60,6 +61,7 @@ def test_affinity_worked_case(spark):
 
 
 def test_date_features_worked_case(spark):
+    # Made-up dates for the test, including a day-zero check-in and missing dates.
     t = dt.datetime(2014, 8, 11, 18, 0, 0)
     rows = [(t, "2014-08-11", "2014-08-14"), (t, None, None), (t, "2014-05-00", "2014-05-03")]
     df = spark.createDataFrame(rows, "date_time timestamp_ntz, srch_ci string, srch_co string")

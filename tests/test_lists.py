@@ -31,6 +31,7 @@ def _store(spark, rows):
 
 
 def test_blend_worked_case(spark):
+    # Made-up probability rows for the test.
     pad = [0.0] * 97
     store = _store(
         spark,
@@ -61,7 +62,7 @@ def test_store_validation(spark):
 
 
 def test_merge_worked_case(spark):
-    # Stored list texts, as written by the earlier rule and model jobs.
+    # Made-up list texts for the test, in the format the rule and model jobs write.
     rows = [
         (1, "rules", " 5 10 2"),
         (1, "models", "10 7 5 1 3"),

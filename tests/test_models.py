@@ -111,3 +111,17 @@ def test_forest_grows_one_shard_at_a_time_and_resumes(spark, small, tmp_path):
     queries = query_features(typed_queries(spark, small), destinations, affinity)
     for r in resumed.score(queries).collect():
         assert len(r["probs"]) == 3 and abs(sum(r["probs"]) - 1) < 1e-9
+
+
+def test_boosting_reduce_path_equals_single_partition(spark, small, tmp_path):
+    history, destinations, affinity = _inputs(spark, small, tmp_path)
+    rows = stratified_split(training_rows(history, destinations, affinity), label="label").select("features", "label", "held_out")
+    one = HistBoost(str(tmp_path / "one"), max_depth=2, max_rounds=2)
+    many = HistBoost(str(tmp_path / "many"), max_depth=2, max_rounds=2, rows_per_task=40)
+    h1 = [tuple(r) for r in one.fit(rows).orderBy("round").collect()]
+    h2 = [tuple(r) for r in many.fit(rows).orderBy("round").collect()]
+    assert [r[0] for r in h1] == [r[0] for r in h2]
+    assert np.allclose([r[1:3] for r in h1], [r[1:3] for r in h2])
+    for a, b in zip(one.trees, many.trees):
+        for fa, fb in zip(a.feat, b.feat):
+            assert (fa == fb).all()

@@ -40,7 +40,7 @@ HIST_COLS = "date_time timestamp_ntz, city int, dist double, user bigint, market
 
 
 def _case_history(spark):
-    # Small history where every row has destination 7 and country 3.
+    # Made-up history for the test; every row has destination 7 and country 3.
     rows = [
         ("2013-01-05", 1, 10.5, 1, 4, 0, 2),
         ("2013-01-05", 1, 10.5, 2, 4, 1, 10),
@@ -66,6 +66,7 @@ def _case_history(spark):
 
 
 def _case_queries(spark):
+    # Made-up queries for the test, with the same destination and country.
     rows = [
         (0, 1, 10.5, 1, 4),
         (1, 1, None, 1, 4),
