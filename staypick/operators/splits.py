@@ -127,14 +127,17 @@ def stratified_split(
     needed for the overall ceiling go to the labels with the largest fractional parts
     (ties to the smaller label). So each label is within 1 of its share and the total
     is ceil(percent% of all rows). The order is a seeded 64-bit hash of ``key`` (all
-    columns by default) with the key itself as tie-break, so the side of a row does not
+    columns by default), with a second hash as tie-break, so the side of a row does not
     depend on partitioning. Ranks within a label are bucketed (see
     :func:`bucketed_rank`), so a dominant label never lands in one task. The per-label
     quota table has one row per label.
     """
-    if key is None:
-        key = F.to_json(F.struct(*[F.col(c) for c in rows.columns]))
-    keyed = rows.withColumn("_key", key).withColumn("_sh", F.xxhash64(F.lit(seed), F.col("_key")))
+    cols = [F.col(c) for c in rows.columns] if key is None else [key]
+    # Two independent 64-bit hashes of the row: the first orders, the second breaks the
+    # (astronomically rare) ties of the first; identical rows are interchangeable.
+    keyed = rows.withColumn("_sh", F.xxhash64(F.lit(seed), *cols)).withColumn(
+        "_key", F.xxhash64(F.lit(seed + 1), *cols)
+    )
     ranked = bucketed_rank(keyed, "_sh", 64, [F.col("_key")], [label], bucket_bits, "_r")
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     quota = counts.withColumn("_base", F.floor(F.col("_n") * percent / 100)).withColumn(
