@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypick import schema as S
+from staypick.functions.arrays import top_k_positions
 
 
 def reciprocal_rank(labels: Column | str, truth: Column | str, k: int = S.LIST_LENGTH) -> Column:
@@ -28,12 +29,10 @@ def map5_from_probs(
 ) -> DataFrame:
     """One row ``map5`` from probability rows: the mean reciprocal rank of the true class.
 
-    The list is the ``k`` most likely classes. With ``legacy`` the original evaluation
-    metric is reproduced instead: its list starts with the least likely class, followed
+    The list is the ``k`` most likely classes. With ``legacy`` the earlier, off-by-one
+    evaluation metric is computed instead: its list starts with the least likely class, followed
     by the ``k - 1`` most likely ones, and the mean is negated.
     """
-    from staypick.functions.arrays import top_k_positions
-
     top = top_k_positions(probs, k)
     if legacy:
         worst = F.element_at(top_k_positions(F.transform(F.col(probs), lambda x: -x), 1), 1)

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypick import schema as S
-from staypick.functions.arrays import first_k_distinct, l1_normalize, top_k_positions, weighted_sum
+from staypick.functions.arrays import first_k_distinct, l1_normalize, split_tokens, top_k_positions, weighted_sum
 from staypick.sources.probs import MODEL, MODELS, PROBS
 
 # Blend weights of the forest, boosted-tree and AdaBoost probabilities.
 DEFAULT_WEIGHTS = (0.44, 0.55, 0.01)
-# The original blend, in which the forest term was overwritten: kept for comparison.
+# The earlier blend, in which the forest term was lost: kept to compare old lists with new ones.
 AS_WRITTEN_WEIGHTS = (0.0, 0.55, 0.01)
 
 
@@ -85,8 +85,6 @@ def merge_prior_lists(prior: DataFrame, k: int = S.LIST_LENGTH) -> DataFrame:
     Tokens are the pieces between single spaces, compared as text; one aggregate keyed
     by id pairs the two texts.
     """
-    from staypick.functions.arrays import split_tokens
-
     paired = prior.groupBy(S.QUERY_ID).agg(
         F.max(F.when(F.col("source") == "rules", F.col(S.LABEL))).alias("_rules"),
         F.max(F.when(F.col("source") == "models", F.col(S.LABEL))).alias("_models"),
