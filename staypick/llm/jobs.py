@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from staypick.llm.decontaminate import find_leaks
 from staypick.llm.license_scan import scan_licenses
+from staypick.llm.line_dedup import removed_lines
 from staypick.llm.mixing import mix_sources
+from staypick.llm.quality import judge_quality
 from staypick.llm.simhash import near_duplicates
+from staypick.llm.substring_dedup import remove_repeated_passages
+from staypick.llm.suffix_dedup import remove_repeated_strings
 from staypick.llm.url_filter import judge_addresses, labelled_by_rules
 from staypick.llm.vector_search import nearest_neighbours
 
@@ -48,3 +52,28 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    return judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def repeated_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that every document loses to earlier, nearly equal lines."""
+    docs = _table(spark, base_dir, "documents")
+    return docs.select("doc_id").join(removed_lines(docs), "doc_id", "left").select(
+        "doc_id", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed"
+    )
+
+
+def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier document holds."""
+    left = remove_repeated_strings(_table(spark, base_dir, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without 50-word passages that an earlier document holds."""
+    left = remove_repeated_passages(_table(spark, base_dir, "documents"), window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

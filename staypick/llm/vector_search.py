@@ -138,7 +138,7 @@ def nearest_neighbours(
                         found += [(query, vector, number, block) for block in range(blocks[number])]
             yield pd.DataFrame(found, columns=["query_id", "embedding", "list", "block"])
 
-    def searched(key, block: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+    def searched(key: tuple, block: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(block) and len(wanted):
             block = block.sort_values("vec_id")
