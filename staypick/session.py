@@ -21,10 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate and output tables below it, so that every executor sees
     them and lineage can be cut by reading a written table back.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by the cluster"
+            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by the cluster when the session is built"
         )
     return path.rstrip("/")
 
