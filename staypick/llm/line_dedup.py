@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypick.session import DEFAULT_BROADCAST_BYTES, new_output_dir, write_table
+from staypick.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, new_output_dir, write_table
 
 SPACES = r"[\x20\x09-\x0D]+"
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _tokens(run: int) -> Column:
     return F.array_distinct(F.transform(F.array(F.split(F.lower("line"), SPACES)), hashed)[0])
 
 
-def common_token_bits(lines: DataFrame, run: int, times: int = 8) -> list[int]:
+def common_token_bits(lines: DataFrame, run: int, times: int = 4) -> list[int]:
     """A bit per counter, in groups of 64: set if its tokens occur ``times`` more often than the mean.
 
     Every token of every line is counted under its hash modulo COUNTERS.
@@ -80,9 +80,13 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> D
         f"{out}/lines",
     )
     firsts = write_table(
-        lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "n", "prefix")).alias("f")).select("key", "f.*"), f"{out}/sets"
+        lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("f")).select("key", "f.*"), f"{out}/sets"
+    )
+    # One exchange by token serves both the copies of a set and the sets of a token.
+    entries = (
+        lines.select("key", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
+        .groupBy("token", "key").agg(F.first("n").alias("n"), F.first("place").alias("place"))
     )
-    entries = firsts.select("key", "n", F.posexplode("prefix").alias("place", "token"))
     shared = write_table(
         entries.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).filter("sets > 1").drop("sets"), f"{out}/shared"
     )
@@ -97,9 +101,9 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> D
     )
     asked = pairs.select("key").union(pairs.select("key2")).distinct()
     wanted = write_table(firsts.join(asked, "key", "left_semi").select("key", "doc_id", "line_no"), f"{out}/asked")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = write_table(
-        _lines(texts).join(wanted, ["doc_id", "line_no"]).select("key", "doc_id", "line_no", _tokens(run).alias("tokens")).dropDuplicates(["key"]),
+        _lines(texts).join(broadcast_if_small(wanted), ["doc_id", "line_no"]).select("key", "doc_id", "line_no", _tokens(run).alias("tokens")).dropDuplicates(["key"]),
         f"{out}/tokens",
     )
     both = F.size(F.array_intersect("a.tokens", "b.tokens"))

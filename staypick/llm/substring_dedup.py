@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staypick.llm.rolling import Rolling, chosen_places, joined_spans, mixed
 
-EDGES = "edge long, doc_id long, start long, hashes binary"
+EDGES = "edge long, doc_id long, start long, hashes binary, known long"
 SPANS = "doc_id long, start long, stop long"
 
 
@@ -52,6 +52,30 @@ def document_edges(words: np.ndarray, window: int, k: int) -> Iterator[tuple[int
             yield edge, a, windows[a:b].tobytes()
 
 
+def settled(edges: list[int], doc_ids: list[int], starts: list[int], hashes: list[bytes]) -> pa.RecordBatch:
+    """Rows of EDGES, without those that a smaller document of the same batch already settles.
+
+    Their windows are known to repeat. They travel as spans, joined where they follow each other,
+    with ``known`` windows and under a key of their own, so that a frequent passage doesn't pile up.
+    """
+    smallest: dict[tuple[int, bytes], int] = {}
+    for key, doc_id in zip(zip(edges, hashes), doc_ids):
+        if doc_id <= smallest.get(key, doc_id):
+            smallest[key] = doc_id
+    open_rows, spans = [], []
+    for edge, doc_id, start, run in zip(edges, doc_ids, starts, hashes):
+        if smallest[edge, run] == doc_id:
+            open_rows.append((edge, doc_id, start, run, 0))
+        elif spans and spans[-1][1] == doc_id and spans[-1][2] + spans[-1][4] == start:
+            spans[-1][4] += len(run) // 4
+        else:
+            spans.append([edge ^ start * 0x9E3779B1 % (1 << 62), doc_id, start, b"", len(run) // 4])
+    columns = list(zip(*open_rows, *spans)) or [()] * 5
+    kinds = [pa.int64()] * 3 + [pa.binary(), pa.int64()]
+    names = ["edge", "doc_id", "start", "hashes", "known"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+
+
 def edges(docs: DataFrame, window: int, k: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,14 +83,10 @@ def edges(docs: DataFrame, window: int, k: int) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
                 rows += [(e, doc_id, a, h) for e, a, h in document_edges(word_hashes(text.as_py()), window, k)]
                 if len(rows) > 50_000:
-                    yield _batch(rows)
+                    yield settled(*zip(*rows))
                     rows = []
-            yield _batch(rows)
-
-    def _batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [()] * 4
-        kinds = [pa.int64()] * 3 + [pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["edge", "doc_id", "start", "hashes"])
+            if rows:
+                yield settled(*zip(*rows))
 
     return docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(cut, EDGES)
 
@@ -106,9 +126,14 @@ def repeated_spans(edge_rows: DataFrame, window: int) -> DataFrame:
             row, place = row[again], place[again]
             first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)))) if len(row) else row
             last = np.concatenate((first[1:] - 1, [len(row) - 1])) if len(row) else row
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row[first]]), pa.array(place[first]), pa.array(place[last] + window)], names=["doc_id", "start", "stop"]
+            known = batch.column(4).to_numpy()
+            settled_rows = np.flatnonzero(known)
+            spans = (
+                np.concatenate((doc[row[first]], doc[settled_rows])),
+                np.concatenate((place[first], start[settled_rows])),
+                np.concatenate((place[last], start[settled_rows] + known[settled_rows] - 1)) + window,
             )
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in spans], names=["doc_id", "start", "stop"])
 
     return edge_rows.repartition("edge").sortWithinPartitions("edge", "doc_id").mapInArrow(compare, SPANS)
 

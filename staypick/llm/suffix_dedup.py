@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staypick.llm.rolling import Rolling, chosen_places, joined_spans
-from staypick.llm.substring_dedup import EDGES, repeated_spans
+from staypick.llm.substring_dedup import EDGES, repeated_spans, settled
 from staypick.session import DEFAULT_BROADCAST_BYTES, new_output_dir, write_table
 
 CHUNK_BYTES = 2_000_000
@@ -139,11 +139,9 @@ def repeating_suffixes(chunks: DataFrame, length: int, k: int, buckets: int) ->
                 found = np.flatnonzero(again & known[chunk.owner])
                 names = np.array([i or 0 for i in ids], np.int64)[chunk.owner[found]]
                 first, last = chunk.first[found], chunk.last[found]
-                hashes = pa.array([chunk.strings[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunk.gram[found].view(np.int64)), pa.array(names), pa.array(first + (number << 32)), hashes],
-                    names=["edge", "doc_id", "start", "hashes"],
-                )
+                hashes = [chunk.strings[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist())]
+                grams = chunk.gram[found].view(np.int64).tolist()
+                yield settled(grams, names.tolist(), (first + (number << 32)).tolist(), hashes)
 
     marks = write_table(repeated_grams(chunks, length, k, buckets), new_output_dir(chunks.sparkSession, "gram-marks"))
     size = marks.agg(F.sum(F.length("marks") + 16)).first()[0] or 0
@@ -152,7 +150,7 @@ def repeating_suffixes(chunks: DataFrame, length: int, k: int, buckets: int) ->
     return joined.select("chunk", "doc_ids", "sizes", "packed", "marks").mapInArrow(suffixes, EDGES)
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 50, k: int = 18) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 50, k: int = 26) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (bytes).
 
     A byte goes if a string of ``length`` bytes around it also starts in a document with a
