@@ -160,19 +160,29 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, k: int = 26) -> D
     total = chunks.agg(F.sum("bytes")).first()[0] or 0
     spans = repeated_spans(repeating_suffixes(chunks, length, k, 1 + total // BUCKET_BYTES), length)
     place = F.col("start").bitwiseAND((1 << 32) - 1)
-    cuts = spans.groupBy(F.shiftright("start", 32).alias("chunk")).agg(
-        F.collect_list(F.struct(place.cast("int").alias("start"), (F.col("stop") - F.col("start")).cast("int").alias("size"))).alias("spans")
+    found = spans.groupBy(F.shiftright("start", 32).alias("chunk")).agg(
+        F.collect_list(F.struct(place.alias("start"), (F.col("stop") - F.col("start") + place).alias("stop"))).alias("spans")
     )
 
+    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ends = joined_spans(*(x.to_numpy() for x in batch.column(1)[row].values.flatten()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, 1), *(pa.array([x], pa.list_(pa.int64())) for x in ends)], names=["chunk", "starts", "stops"]
+                )
+
+    cuts = write_table(
+        found.mapInArrow(merged, "chunk long, starts array<long>, stops array<long>"), new_output_dir(docs.sparkSession, "cuts")
+    )
+    cut_bytes = cuts.agg(F.sum(F.size("starts") * 16 + 64)).first()[0] or 0
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, sizes, packed, spans = (column[row] for column in batch.columns)
+                ids, sizes, packed, first, last = (column[row] for column in batch.columns)
                 chunk = Chunk(sizes.as_py(), packed.as_py())
-                starts = stops = np.zeros(0, np.int64)
-                if spans.is_valid:
-                    first, size = (x.to_numpy().astype(np.int64) for x in spans.values.flatten())
-                    starts, stops = joined_spans(first, first + size)
+                starts, stops = (np.array(x.as_py() or [], np.int64) for x in (first, last))
                 out = []
                 lows, highs = np.searchsorted(starts, chunk.starts), np.searchsorted(starts, chunk.stops)
                 for a, b, low, high in zip(chunk.starts.tolist(), chunk.stops.tolist(), lows, highs):
@@ -187,6 +197,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, k: int = 26) -> D
                     [ids.values, *(pa.array(c, t) for c, t in zip(zip(*out), kinds))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
                 )
 
-    return chunks.select("chunk", "doc_ids", "sizes", "packed").join(cuts, "chunk", "left").select(
-        "doc_ids", "sizes", "packed", "spans"
+    return _with_facts(chunks.select("chunk", "doc_ids", "sizes", "packed"), cuts, cut_bytes).select(
+        "doc_ids", "sizes", "packed", "starts", "stops"
     ).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
