@@ -68,15 +68,15 @@ def _rare_first(tokens: Column, common: list[int]) -> Column:
     return F.sort_array(F.transform(tokens, placed))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Distinct ``key`` of the pairs (key, earlier) whose whole token sets are similar enough."""
-    both = F.size(F.array_intersect("tokens", "tokens2"))
-    return (
-        pairs.join(sets.select("key", "tokens"), "key")
-        .join(sets.select(F.col("key").alias("earlier"), F.col("tokens").alias("tokens2")), "earlier")
-        .filter(both >= (F.size("tokens") + F.size("tokens2") - both) * similarity)
-        .select("key").distinct()
-    )
+def _sketch(tokens: str) -> list[Column]:
+    """256 parity bits of a token set. Two sets differ in at least as many tokens as sketches in bits."""
+
+    def part(number: int) -> Column:
+        bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), (t % 64).cast("int"))
+        own = F.filter(tokens, lambda t: F.shiftright(t, 6) % 4 == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+
+    return [part(number).alias(f"bits{number}") for number in range(4)]
 
 
 def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> DataFrame:
@@ -117,17 +117,21 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> D
         _lines(texts).join(broadcast_if_small(wanted), ["doc_id", "line_no"]).select("key", "doc_id", "line_no", _tokens(run).alias("tokens")).dropDuplicates(["key"]),
         f"{out}/tokens",
     )
-    # Most lines match their earliest candidate, so the others are only compared where it fails.
-    order = firsts.select("key", F.struct("doc_id", "line_no").alias("at"))
-    first, second = order.toDF("key", "at"), order.toDF("key2", "at2")
-    turned = F.when(F.col("at") > F.col("at2"), F.struct("key", F.col("key2").alias("earlier"), F.col("at2").alias("at"))).otherwise(
-        F.struct(F.col("key2").alias("key"), F.col("key").alias("earlier"), "at")
+    # A sketch rules out most pairs before whole sets are moved.
+    sketches = write_table(sets.select("key", F.size("tokens").alias("n"), *_sketch("tokens")), f"{out}/sketches")
+    first, second = sketches, sketches.toDF(*[f"{c}2" for c in sketches.columns])
+    apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}2"))) for i in range(4)), F.lit(0))
+    likely = write_table(
+        pairs.join(first, "key").join(second, "key2").filter(apart <= F.col("n") + F.col("n2") - 2 * needed).select("key", "key2"),
+        f"{out}/likely",
+    )
+    both = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    later = F.when(F.struct("a.doc_id", "a.line_no") > F.struct("b.doc_id", "b.line_no"), F.col("a.key")).otherwise(F.col("b.key"))
+    matched = (
+        likely.join(sets.alias("a"), F.col("a.key") == likely["key"]).join(sets.alias("b"), F.col("b.key") == likely["key2"])
+        .filter(both >= (F.size("a.tokens") + F.size("b.tokens") - both) * similarity)
+        .select(later.alias("key")).distinct().withColumn("matched", F.lit(True))
     )
-    tried = write_table(pairs.join(first, "key").join(second, "key2").select(turned.alias("p")).select("p.*"), f"{out}/tried")
-    earliest = tried.groupBy("key").agg(F.min(F.struct("at", "earlier"))["earlier"].alias("earlier"))
-    quick = write_table(_similar(earliest, sets, similarity), f"{out}/matched-first")
-    rest = tried.select("key", "earlier").join(quick, "key", "left_anti")
-    matched = quick.union(_similar(rest, sets, similarity)).withColumn("matched", F.lit(True))
     known = firsts.select("key", F.col("doc_id").alias("_doc"), F.col("line_no").alias("_line")).join(matched, "key", "left")
     copy = ~(F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line_no") == F.col("_line")))
     return lines.select("key", "doc_id", "line_no").join(known, "key").filter(copy | F.col("matched").isNotNull()).select("doc_id", "line_no")
