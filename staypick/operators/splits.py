@@ -36,7 +36,7 @@ def split_hash(seed: int = SEED) -> Column:
     """
     text = F.concat(
         F.lit(f"{seed}:"),
-        F.coalesce(F.date_format(S.EVENT_TIME, "yyyy-MM-dd HH:mm:ss"), F.lit("")),
+        F.coalesce(F.substring(F.col(S.EVENT_TIME).cast("string"), 1, 19), F.lit("")),
         F.lit(":"),
         _text(F.col(S.USER)),
         F.lit(":"),

@@ -20,7 +20,7 @@ def collapse_copies(df: DataFrame, keys: tuple[str, ...] = (S.QUERY_ID, MODEL),
     key has conflicting rows, which fails the job. With ``validate``, lists must hold
     exactly 100 values, none null, NaN or negative.
     """
-    bad_value = (F.size(PROBS) != S.NUM_CLASSES) | F.exists(
+    bad_value = F.col(PROBS).isNull() | (F.size(PROBS) != S.NUM_CLASSES) | F.exists(
         PROBS, lambda x: x.isNull() | F.isnan(x) | (x < 0)
     )
     grouped = df.groupBy(*keys).agg(
