@@ -18,24 +18,29 @@ from pyspark.sql import functions as F
 
 from staypick.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, new_output_dir, write_table
 
-SPACES = r"[\x20\x09-\x0D]+"
 COUNTERS = 1 << 18
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.regexp_replace("line", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")).filter("line <> ''")
+    """(doc_id, line_no, words) of every line that has words, in lower case."""
+    # Splitting at one fixed character needs no regular expression, which would cost most of the job.
+    spaced = F.lower(F.regexp_replace("text", r"[\x09\x0B-\x0D]", " "))
+    lines = docs.select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")).filter(F.trim("line") != "")
+    return lines.select("doc_id", "line_no", F.array_remove(F.split("line", " "), "").alias("words"))
 
 
-def _tokens(run: int) -> Column:
-    """Distinct 62-bit hashes of all runs of ``run`` words in column ``line``."""
+def _run_starts(run: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - run, F.lit(0)))
+
 
-    def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (run - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(words, i, run)), 2))
+def _run_hash(start: Column, run: int) -> Column:
+    """62-bit hash of the run of words at ``start``; words past the end are left out."""
+    return F.shiftrightunsigned(F.xxhash64(*[F.get("words", start + i) for i in range(run)]), 2)
 
-    # The words are bound once by the outer transform, not split again for every run.
-    return F.array_distinct(F.transform(F.array(F.split(F.lower("line"), SPACES)), hashed)[0])
+
+def _tokens(run: int) -> Column:
+    """Distinct hashes of all runs of ``run`` words."""
+    return F.array_distinct(F.transform(_run_starts(run), lambda start: _run_hash(start, run)))
 
 
 def common_token_bits(lines: DataFrame, run: int, times: int = 4) -> list[int]:
@@ -43,7 +48,8 @@ def common_token_bits(lines: DataFrame, run: int, times: int = 4) -> list[int]:
 
     Every token of every line is counted under its hash modulo COUNTERS.
     """
-    counts = lines.select(F.explode(_tokens(run)).alias("t")).groupBy((F.col("t") % COUNTERS).alias("c")).agg(F.count("*").alias("n"))
+    starts = lines.select("words", F.explode(_run_starts(run)).alias("start"))
+    counts = starts.groupBy((_run_hash(F.col("start"), run) % COUNTERS).alias("c")).agg(F.count("*").alias("n"))
     counts = write_table(counts, new_output_dir(lines.sparkSession, "token-counts"))
     mean = (counts.agg(F.sum("n")).first()[0] or 0) / COUNTERS
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("c") % 64).cast("int"))
