@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staypick.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, new_output_dir, write_table
 
-COUNTERS = 1 << 18
+COUNTERS = 1 << 18  # as 4096 groups of 64
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -46,10 +46,11 @@ def _tokens(run: int) -> Column:
 def common_token_bits(lines: DataFrame, run: int, times: int = 4) -> list[int]:
     """A bit per counter, in groups of 64: set if its tokens occur ``times`` more often than the mean.
 
-    Every token of every line is counted under its hash modulo COUNTERS.
+    Every token of every line is counted. Its 12 highest bits name the group, its 6 lowest the counter.
     """
     starts = lines.select("words", F.explode(_run_starts(run)).alias("start"))
-    counts = starts.groupBy((_run_hash(F.col("start"), run) % COUNTERS).alias("c")).agg(F.count("*").alias("n"))
+    tokens = starts.select(_run_hash(F.col("start"), run).alias("t"))
+    counts = tokens.groupBy((F.shiftright("t", 50) * 64 + F.col("t") % 64).alias("c")).agg(F.count("*").alias("n"))
     counts = write_table(counts, new_output_dir(lines.sparkSession, "token-counts"))
     mean = (counts.agg(F.sum("n")).first()[0] or 0) / COUNTERS
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("c") % 64).cast("int"))
@@ -65,10 +66,9 @@ def _rare_first(tokens: Column, common: list[int]) -> Column:
     table = F.from_json(F.lit(str(common)), "array<long>")
 
     def placed(token: Column) -> Column:
-        counter = token % COUNTERS
-        word = F.get(table, F.shiftright(counter, 6).cast("int"))
+        group = F.get(table, F.shiftright(token, 50).cast("int"))
         # The Python function takes a fixed distance only.
-        flag = F.call_function("shiftright", word, (counter % 64).cast("int")).bitwiseAND(1)
+        flag = F.call_function("shiftright", group, (token % 64).cast("int")).bitwiseAND(1)
         return F.shiftleft(flag, 62).bitwiseOR(token)
 
     return F.sort_array(F.transform(tokens, placed))
@@ -85,6 +85,46 @@ def _sketch(tokens: str) -> list[Column]:
     return [part(number).alias(f"bits{number}") for number in range(4)]
 
 
+def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, similarity: float, run: int, out: str) -> DataFrame:
+    """(key) of the later set of every pair (earlier, later) that is similar enough."""
+    pairs = write_table(pairs.distinct(), f"{out}/pairs")
+    asked = pairs.select(F.col("earlier").alias("key")).union(pairs.select("later")).distinct()
+    wanted = write_table(firsts.join(asked, "key", "left_semi").select("key", "doc_id", "line_no"), f"{out}/asked")
+    texts = docs.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = write_table(
+        _lines(texts).join(broadcast_if_small(wanted), ["doc_id", "line_no"]).select("key", _tokens(run).alias("tokens")).dropDuplicates(["key"]),
+        f"{out}/tokens",
+    )
+    # A sketch rules out most pairs before whole sets are moved.
+    sketches = write_table(sets.select("key", F.size("tokens").alias("n"), *_sketch("tokens")), f"{out}/sketches")
+    first, second = (sketches.toDF(*[f"{c}_{side}" for c in sketches.columns]) for side in "ab")
+    apart = sum((F.bit_count(F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(4)), F.lit(0))
+    likely = write_table(
+        pairs.join(first, F.col("earlier") == F.col("key_a")).join(second, F.col("later") == F.col("key_b"))
+        .filter(apart <= F.col("n_a") + F.col("n_b") - 2 * _needed("n_a", "n_b", similarity)).select("earlier", "later"),
+        f"{out}/likely",
+    )
+    both = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    return write_table(
+        likely.join(sets.alias("a"), F.col("a.key") == F.col("earlier")).join(sets.alias("b"), F.col("b.key") == F.col("later"))
+        .filter(both >= (F.size("a.tokens") + F.size("b.tokens") - both) * similarity)
+        .select(F.col("later").alias("key")).distinct(),
+        f"{out}/matched",
+    )
+
+
+def _needed(n: str, other: str, similarity: float) -> Column:
+    """Tokens that sets of these sizes must share."""
+    return F.ceil((F.col(n) + F.col(other)) * (similarity / (1 + similarity)) - 1e-9)
+
+
+def _possible(a: str, b: str, similarity: float) -> Column:
+    """Length and position filter for two sets (structs n, place) that share a token."""
+    n, m, i, j = f"{a}.n", f"{b}.n", f"{a}.place", f"{b}.place"
+    shared = F.least(i, j) + F.least(F.col(n) - F.col(i), F.col(m) - F.col(j))
+    return (F.least(n, m) >= F.greatest(n, m) * similarity) & (shared >= _needed(n, m, similarity))
+
+
 def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> DataFrame:
     """(doc_id, line_no) of every line that an earlier line matches; lines count from 0."""
     spark = docs.sparkSession
@@ -101,44 +141,27 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> D
     )
     # One exchange by token serves both the copies of a set and the sets of a token.
     entries = (
-        lines.select("key", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
-        .groupBy("token", "key").agg(F.first("n").alias("n"), F.first("place").alias("place"))
+        lines.select("doc_id", "line_no", "key", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
+        .groupBy("token", "key").agg(F.min(F.struct("doc_id", "line_no", "key", "n", "place")).alias("own"))
     )
+    group = Window.partitionBy("token")
     shared = write_table(
-        entries.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).filter("sets > 1").drop("sets"), f"{out}/shared"
-    )
-    other = shared.select("token", *[F.col(c).alias(f"{c}2") for c in ("key", "n", "place")])
-    needed = F.ceil((F.col("n") + F.col("n2")) * (similarity / (1 + similarity)) - 1e-9)
-    possible = F.least("place", "place2") + F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
-    pairs = write_table(
-        shared.join(other, "token")
-        .filter((F.col("key") < F.col("key2")) & (F.least("n", "n2") >= F.greatest("n", "n2") * similarity) & (possible >= needed))
-        .select("key", "key2").distinct(),
-        f"{out}/pairs",
-    )
-    asked = pairs.select("key").union(pairs.select("key2")).distinct()
-    wanted = write_table(firsts.join(asked, "key", "left_semi").select("key", "doc_id", "line_no"), f"{out}/asked")
-    texts = docs.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = write_table(
-        _lines(texts).join(broadcast_if_small(wanted), ["doc_id", "line_no"]).select("key", "doc_id", "line_no", _tokens(run).alias("tokens")).dropDuplicates(["key"]),
-        f"{out}/tokens",
-    )
-    # A sketch rules out most pairs before whole sets are moved.
-    sketches = write_table(sets.select("key", F.size("tokens").alias("n"), *_sketch("tokens")), f"{out}/sketches")
-    first, second = sketches, sketches.toDF(*[f"{c}2" for c in sketches.columns])
-    apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}2"))) for i in range(4)), F.lit(0))
-    likely = write_table(
-        pairs.join(first, "key").join(second, "key2").filter(apart <= F.col("n") + F.col("n2") - 2 * needed).select("key", "key2"),
-        f"{out}/likely",
+        entries.withColumn("sets", F.count("*").over(group)).withColumn("first", F.min("own").over(group)).filter("sets > 1")
+        .select("token", "own", "first"),
+        f"{out}/shared",
     )
-    both = F.size(F.array_intersect("a.tokens", "b.tokens"))
-    later = F.when(F.struct("a.doc_id", "a.line_no") > F.struct("b.doc_id", "b.line_no"), F.col("a.key")).otherwise(F.col("b.key"))
-    matched = (
-        likely.join(sets.alias("a"), F.col("a.key") == likely["key"]).join(sets.alias("b"), F.col("b.key") == likely["key2"])
-        .filter(both >= (F.size("a.tokens") + F.size("b.tokens") - both) * similarity)
-        .select(later.alias("key")).distinct().withColumn("matched", F.lit(True))
+    # Most near-equal sets match the first set of one of their tokens. Only those that do not
+    # are compared with all earlier sets, so a large group of near copies makes few pairs.
+    leading = shared.filter((F.col("own.key") != F.col("first.key")) & _possible("first", "own", similarity))
+    matched = _verified(docs, firsts, leading.select(F.col("first.key").alias("earlier"), F.col("own.key").alias("later")), similarity, run, f"{out}/leading")
+    open_sets = shared.filter(F.col("own.key") != F.col("first.key")).join(matched, F.col("own.key") == matched["key"], "left_anti")
+    others = open_sets.select("token", F.col("own").alias("late"), F.col("first.key").alias("tried")).join(
+        shared.select("token", F.col("own").alias("early")), "token"
+    ).filter((F.col("early") < F.col("late")) & (F.col("early.key") != F.col("tried")) & _possible("early", "late", similarity))
+    rest = _verified(docs, firsts, others.select(F.col("early.key").alias("earlier"), F.col("late.key").alias("later")), similarity, run, f"{out}/others")
+    known = firsts.select("key", F.col("doc_id").alias("_doc"), F.col("line_no").alias("_line")).join(
+        matched.union(rest).withColumn("matched", F.lit(True)), "key", "left"
     )
-    known = firsts.select("key", F.col("doc_id").alias("_doc"), F.col("line_no").alias("_line")).join(matched, "key", "left")
     copy = ~(F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line_no") == F.col("_line")))
     return lines.select("key", "doc_id", "line_no").join(known, "key").filter(copy | F.col("matched").isNotNull()).select("doc_id", "line_no")
 

@@ -76,6 +76,32 @@ def test_near_equal_lines_go_after_the_first(spark):
     assert {r.doc_id: r.text for r in without_duplicate_lines(docs).collect()}[2] == "other\n\n"
 
 
+def test_near_equal_lines_match_brute_force(spark):
+    draw = random.Random(11)
+    base = [[f"w{draw.randrange(5000)}" for _ in range(60)] for _ in range(4)]
+    texts = {}
+    for i in range(80):
+        lines = []
+        for _ in range(draw.randint(0, 4)):
+            words = list(draw.choice(base))[: draw.choice((60, 60, 55, 48, 3))]
+            for _ in range(draw.randint(0, 3)):
+                words[draw.randrange(len(words))] = f"x{draw.randrange(9)}"
+            lines.append(draw.choice((" ", "\t", "  ")).join(words) + draw.choice(("", "\r", " ")))
+        texts[i] = "\n".join(lines)
+    seen, gone = [], set()
+    for i, text in texts.items():
+        for at, line in enumerate(text.split("\n")):
+            words = line.split()
+            tokens = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}
+            if words and any(len(tokens & other) >= 0.8 * len(tokens | other) for other in seen):
+                gone.add((i, at))
+            if words:
+                seen.append(tokens)
+    docs = spark.createDataFrame([(i, t, None, None, 0, 1) for i, t in texts.items()], SCHEMA)
+    found = [tuple(r) for r in duplicate_lines(docs).collect()]
+    assert len(found) == len(set(found)) and set(found) == gone
+
+
 def test_simhash_components_match_brute_force(docs, texts):
     prints = {i: fingerprint((t or "").encode()) for i, t in texts.items()}
     root = {i: i for i in prints}
