@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from staypick import schema as S
 from staypick.operators.joins import all_present
 
-BOOKING_SHARE_WEIGHT = 0.85
-EVENT_WEIGHT = 0.15
+# The score in twentieths. Whole units sum to the same total in any row order.
+BOOKING_UNITS = 17
+EVENT_UNITS = 3
+UNITS_PER_POINT = 20
 
 
 def affinity_counts(log: DataFrame, context: list[str] = S.CONTEXT) -> DataFrame:
@@ -41,12 +43,12 @@ def affinity_shares(counts: DataFrame, context: list[str] = S.CONTEXT) -> DataFr
     booking_share is null for a context without bookings.
     """
     ctx = Window.partitionBy(*context)
-    score = F.lit(BOOKING_SHARE_WEIGHT) * F.col("bookings") + F.lit(EVENT_WEIGHT) * F.col("events")
+    units = F.col("bookings") * BOOKING_UNITS + F.col("events") * EVENT_UNITS
     return (
-        counts.withColumn("score", score)
+        counts.withColumn("score", units / UNITS_PER_POINT)
         .withColumn("booking_share", F.try_divide(F.col("bookings").cast("double"), F.sum("bookings").over(ctx).cast("double")))
         .withColumn("event_share", F.col("events") / F.sum("events").over(ctx))
-        .withColumn("score_share", F.col("score") / F.sum("score").over(ctx))
+        .withColumn("score_share", units / F.sum(units).over(ctx))
     )
 
 

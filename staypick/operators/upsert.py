@@ -1,25 +1,23 @@
 """Merging batches of new history into stored sum tables.
 
-A stored table holds additive measures per key, partitioned by a hash bucket of a
-routing key. Merging a batch reads only the buckets the batch touches (partition
-pruning), adds the batch's sums, and overwrites just those bucket partitions (dynamic
-partition overwrite). The rows read are checkpointed to the shared folder first, so
-overwriting the partitions they came from is safe. A small manifest records merged batch
-names; merging a recorded batch again is a no-op.
+A stored table holds additive measures per key. Every merge writes a new version of the table
+and then commits it with one manifest row that names the batch and the version. A run that stops
+before the commit leaves the old version in force, so the batch can simply be merged again;
+merging a recorded batch is a no-op. Older versions stay readable for jobs that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from staypick.session import checkpoint
-
-BUCKET = "_bucket"
+from staypick.session import write_table
 
+MANIFEST = "number int, batch string, version string"
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of its Hadoop file system (no parquet footer is read)."""
@@ -31,8 +29,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class SumTable:
     """A stored table of additive ``measures`` per ``keys``, merged batch by batch.
 
-    ``buckets`` sets how finely a merge can rewrite the table: a batch rewrites only the
-    buckets its keys fall in, so large tables want more buckets than small ones.
+    ``derive`` computes a second table from the sums; it is committed together with them.
     """
 
     def __init__(
@@ -41,71 +38,60 @@ class SumTable:
         root: str,
         keys: Sequence[str],
         measures: Sequence[str],
-        route: Sequence[str] | None = None,
-        buckets: int = 16,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.measures = list(measures)
-        self.route = list(route or keys)
-        self.buckets = buckets
-        self._merged: set[str] | None = None
-
-    @property
-    def table_path(self) -> str:
-        return f"{self.root}/table"
+        self.derive = derive
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.route]), F.lit(self.buckets)).cast("int")
+    def _commits(self) -> list[Row]:
+        """One row per merged batch, in order."""
+        if not _exists(self.spark, self.manifest_path):
+            return []
+        return self.spark.read.schema(MANIFEST).parquet(self.manifest_path).orderBy("number").collect()
 
     def merged(self) -> set[str]:
-        """Names of merged batches (read once, then kept up to date by :meth:`merge`)."""
-        if self._merged is None:
-            if _exists(self.spark, self.manifest_path):
-                rows = self.spark.read.parquet(self.manifest_path).select("batch").collect()
-                self._merged = {r["batch"] for r in rows}
-            else:
-                self._merged = set()
-        return set(self._merged)
+        """Names of merged batches."""
+        return {r["batch"] for r in self._commits()}
 
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
-
-    def merge(self, batch_sums: DataFrame, name: str) -> list[int]:
-        """Add ``batch_sums`` (keys and measures) unless ``name`` is already merged.
+    def _read(self, part: str) -> DataFrame:
+        commits = self._commits()
+        if not commits:
+            raise ValueError(f"nothing has been merged into {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{commits[-1]['version']}/{part}")
 
-        Returns the bucket numbers rewritten (empty when skipped).
-        """
-        if name in self.merged():
-            return []
-        batch = checkpoint(batch_sums.withColumn(BUCKET, self.bucket()))
-        touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-        if touched:
-            parts = [batch.select(*self.keys, *self.measures, BUCKET)]
-            if _exists(self.spark, self.table_path):
-                old = self.table().where(F.col(BUCKET).isin(touched)).select(*self.keys, *self.measures, BUCKET)
-                parts.append(old)
-            combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-            summed = combined.groupBy(*self.keys, BUCKET).agg(*[F.sum(m).alias(m) for m in self.measures])
-            # One task per bucket, so each rewritten partition is one file.
-            summed = checkpoint(summed.repartition(BUCKET))
-            (
-                summed.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.table_path)
-            )
-        entry = self.spark.createDataFrame(
-            [(name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "batch string, merged_at timestamp_ntz"
+    def table(self) -> DataFrame:
+        return self._read("sums")
+
+    def derived(self) -> DataFrame:
+        return self._read("derived")
+
+    def merge(self, batch_sums: DataFrame, name: str) -> bool:
+        """Add ``batch_sums`` (keys and measures); False if ``name`` was merged before."""
+        commits = self._commits()
+        if name in {r["batch"] for r in commits}:
+            return False
+        rows = batch_sums.select(*self.keys, *self.measures)
+        if commits:
+            rows = rows.unionByName(self.table())
+        version = f"version-{uuid.uuid4().hex[:12]}"
+        sums = write_table(
+            rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]), f"{self.root}/{version}/sums"
         )
-        entry.write.mode("append").parquet(self.manifest_path)
-        self._merged = self.merged() | {name}
-        return touched
+        if self.derive:
+            write_table(self.derive(sums), f"{self.root}/{version}/derived")
+        self._commit(len(commits), name, version)
+        return True
+
+    def _commit(self, number: int, name: str, version: str) -> None:
+        entry = self.spark.createDataFrame([(number, name, version)], MANIFEST)
+        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
 
 MONTH = "_month"

@@ -9,18 +9,18 @@ from staypick import schema as S
 from staypick.functions.dates import month_index
 from staypick.operators.affinity import affinity_counts, affinity_shares
 from staypick.operators.joins import all_present
-from staypick.operators.upsert import BUCKET, MONTH, SumTable, stage_by_month, staged_months
-from staypick.session import checkpoint, new_output_dir
+from staypick.operators.upsert import MONTH, SumTable, stage_by_month, staged_months
+from staypick.session import new_output_dir
 from staypick.sources.tables import SEARCHES, read_table
 
 TALLY_KEYS = [S.CITY, S.DIST, S.LABEL]
 
 
 def distance_tally_table(spark: SparkSession, root: str) -> SumTable:
-    return SumTable(spark, root, TALLY_KEYS, ["units", "rows"], route=[S.CITY, S.DIST])
+    return SumTable(spark, root, TALLY_KEYS, ["units", "rows"])
 
 
-def merge_distance_tally_month(table: SumTable, batch: DataFrame, name: str) -> list[int]:
+def merge_distance_tally_month(table: SumTable, batch: DataFrame, name: str) -> bool:
     """Add one batch of history rows to the stored tier A tally."""
     sums = (
         batch.where(all_present([S.CITY, S.DIST]))
@@ -46,31 +46,17 @@ def distance_tally_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def affinity_count_table(spark: SparkSession, root: str) -> SumTable:
-    return SumTable(spark, f"{root}/counts", [*S.CONTEXT, S.LABEL], ["bookings", "events"], route=S.CONTEXT)
-
-
-def refresh_affinity(table: SumTable, root: str, buckets: list[int]) -> None:
-    """Recompute shares for the contexts in ``buckets`` and overwrite those partitions only."""
-    if not buckets:
-        return
-    counts = table.table().where(F.col(BUCKET).isin(buckets))
-    shares = checkpoint(affinity_shares(counts.drop(BUCKET)).withColumn(BUCKET, table.bucket()).repartition(BUCKET))
-    (
-        shares.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(f"{root}/affinity")
-    )
+    """Counts per context and cluster, with the shares derived from them."""
+    return SumTable(spark, root, [*S.CONTEXT, S.LABEL], ["bookings", "events"], derive=affinity_shares)
 
 
 def affinity_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the history month by month into stored context counts, refreshing shares each time."""
     root = out_dir or new_output_dir(spark, "affinity_upsert")
     staged = stage_by_month(read_table(spark, base_dir, SEARCHES), S.EVENT_TIME, f"{root}/incoming")
-    table = affinity_count_table(spark, root)
+    table = affinity_count_table(spark, f"{root}/counts")
     for month in staged_months(staged):
-        touched = table.merge(affinity_counts(staged.where(F.col(MONTH) == month)), month)
-        refresh_affinity(table, root, touched)
-    return spark.read.parquet(f"{root}/affinity").select(
+        table.merge(affinity_counts(staged.where(F.col(MONTH) == month)), month)
+    return table.derived().select(
         *S.CONTEXT, S.LABEL, F.col("bookings").cast("bigint"), F.col("events").cast("bigint"), "score_share"
     )
