@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from staypick import schema as S
 from staypick.functions.dates import month_index, recency_weight_tenths
 from staypick.operators.joins import all_absent, all_present
+from staypick.session import new_output_dir, write_table
 
 MONTH = "month"
 RECENCY = "recency"
@@ -188,8 +189,8 @@ def rule_tallies(history: DataFrame, tiers: tuple[Tier, ...] = CASCADE, weighted
 
     One GROUPING SETS aggregate (one scan, one shuffle) computes every tier's sums, each
     under its own filter as a conditional sum, and every block set as a conditional
-    flag. A second aggregate on (set, key) ranks all tiers at once. The per-tier frames
-    returned are filters of that one result, so the planner reuses its exchanges.
+    flag. Its result is written to the shared folder, and the per-tier frames returned read
+    and rank their own part of it.
 
     With ``weighted`` the input already holds the key columns, the label and summable
     ``_m`` and ``_w10`` columns (for example running sums kept by a stream).
@@ -213,7 +214,9 @@ def rule_tallies(history: DataFrame, tiers: tuple[Tier, ...] = CASCADE, weighted
         aggs.append(F.max(F.when(all_present(ks.present), F.lit(1))).alias(f"_seen_{name}"))
     if len(set(gids.values())) != len(gids):
         raise ValueError("two tallies share a grouping set; give them distinct keys")
-    g = w.groupingSets([list(s) for s in sets], *cols).agg(*aggs, F.grouping_id().alias("_gid"))
+    # Written once: filters on the set would otherwise move below the aggregate, and every tier scan the history anew.
+    sums = w.groupingSets([list(s) for s in sets], *cols).agg(*aggs, F.grouping_id().alias("_gid"))
+    g = write_table(sums, new_output_dir(history.sparkSession, "rule-tallies"))
 
     units = None
     k_expr = None
