@@ -92,15 +92,15 @@ def centred(values: Column | str) -> Column:
     )
 
 
-def weighted_sum(arrays: Sequence[Column], weights: Sequence[float]) -> Column:
-    """Element-wise sum of ``weights[i] * arrays[i]``."""
-    out = F.transform(arrays[0], lambda x: x * F.lit(float(weights[0])))
+def weighted_sum(arrays: Sequence[Column], weights: Sequence[float | Column]) -> Column:
+    """Element-wise sum of ``weights[i] * arrays[i]``; a weight is a number or a double column."""
+    out = F.transform(arrays[0], lambda x: x * F.lit(weights[0]))
     for arr, w in zip(arrays[1:], weights[1:]):
-        out = F.zip_with(out, arr, _add_scaled(float(w)))
+        out = F.zip_with(out, arr, _add_scaled(w))
     return out
 
 
-def _add_scaled(w: float):
+def _add_scaled(w: float | Column):
     def add(a: Column, b: Column) -> Column:
         return a + b * F.lit(w)
 

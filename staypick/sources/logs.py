@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staypick import schema as S
 from staypick.functions.dates import parse_checkin, parse_date
+from staypick.session import broadcast_if_small
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw log rows from parquet, or from CSV with a header (all fields read as text)."""
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
-    raise ValueError(f"unsupported log format {fmt!r}")
+def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    """The typed search history from CSV files that each start with a header line.
+
+    Columns are matched by header name in every file, so their order may differ. Empty fields are
+    null. A file without exactly the declared columns, a record with another number of fields or a
+    value of another type makes the job fail; unreadable check-in and check-out texts become null.
+    Quoted texts may hold line breaks, so a file is read by one task.
+    """
+    fields = [f"_c{i}" for i in range(len(S.SEARCH_NAMES))]
+    options = {"header": False, "multiLine": True, "mode": "FAILFAST", "escape": '"', "columnPruning": False}
+    raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in fields)).csv(path)
+    records = raw.select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.sort_array("values") == F.array(*[F.lit(n) for n in sorted(S.SEARCH_NAMES)])
+    headers = records.where(is_header).groupBy("file").agg(F.first("values").alias("names"))
+    rows = records.where(~F.coalesce(is_header, F.lit(False))).join(broadcast_if_small(headers), "file", "left")
+    names = F.coalesce("names", F.raise_error(F.concat(F.lit("no header with the declared columns in "), "file")).cast("array<string>"))
+    by_name = rows.select(F.map_from_arrays(names, "values").alias("record"))
+
+    def typed(name: str, kind: T.DataType) -> Column:
+        text = F.nullif(F.col("record")[name], F.lit(""))
+        value = text.try_cast(kind)
+        bad = F.raise_error(F.concat(F.lit(f"{name} can't be read: "), text)).cast(kind)
+        return F.when(text.isNotNull() & value.isNull(), bad).otherwise(value).alias(name)
+
+    return load_search_log(by_name.select(*[typed(name, kind) for name, kind in S.SEARCH_COLUMNS]))
 
 
 def apply_schema(raw: DataFrame, columns: list[tuple[str, T.DataType]], parse_dates: bool = True) -> DataFrame:

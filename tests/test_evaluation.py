@@ -5,6 +5,8 @@ from compare import assert_matches
 from staypick import schema as S
 from staypick.operators.splits import holdout_split
 from staypick.plans import evaluation, evaluation_sql
+from staypick.plans.evaluation import monthly_backtest
+from staypick.plans.holdout_run import score_weights
 from staypick.sources.tables import read_table
 
 JOBS = [
@@ -75,3 +77,27 @@ def test_csv_sinks_round_trip(spark, small, tmp_path):
     write_csv_table(truth, str(tmp_path / "truth"))
     again = spark.read.option("header", True).schema("id bigint, hotel_cluster int").csv(str(tmp_path / "truth"))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, truth.collect()), key=repr)
+
+
+def test_a_month_is_answered_from_earlier_months_only(spark, small, tmp_path):
+    log = read_table(spark, small, "searches").where("date_time < '2013-04-01'")
+    for name, part in (("all", log), ("early", log.where("date_time < '2013-03-01'"))):
+        part.write.parquet(str(tmp_path / name / "searches.parquet"))
+    long, short = ({r["month"]: r for r in monthly_backtest(spark, str(tmp_path / name)).collect()} for name in ("all", "early"))
+    assert len(long) == len(short) + 1 and all(long[month] == row for month, row in short.items())
+    assert all(r["map5"] <= r["matched"] / r["queries"] for r in long.values())
+    first = long[min(long)]
+    assert (first["matched"], first["map5"], first["popularity_map5"]) == (0, 0.0, 0.0)
+
+
+def test_the_weight_search_marks_the_best_combination(spark):
+    flat = [0.0] * 98
+    # Made-up probabilities: only the forest puts the true cluster 1 first.
+    rows = [(1, "forest", [0.1, 0.9, *flat]), (1, "boosted", [0.6, 0.4, *flat]), (1, "adaboost", [0.9, 0.1, *flat])]
+    store = spark.createDataFrame(rows, "id long, model string, probs array<double>")
+    rules = spark.createDataFrame([(1, [])], "id long, labels array<int>")
+    scores = score_weights(store, rules, spark.createDataFrame([(1, 1)], "id long, hotel_cluster int")).collect()
+    assert len(scores) == 67
+    by_weights = {tuple(r)[:3]: r for r in scores}
+    assert by_weights[100, 0, 0]["best"] and sum(r["best"] for r in scores) == 1
+    assert by_weights[0, 0, 100]["blend_map5"] == 0.5 and by_weights[100, 0, 0]["hybrid_map5"] == 1.0

@@ -69,7 +69,19 @@ def test_tree_application_by_hand():
 def test_forest_fails_without_an_eligible_shard(spark, small, tmp_path):
     history, destinations, affinity = _inputs(spark, small, tmp_path)
     with pytest.raises(NoEligibleShard):
-        ShardForest(str(tmp_path / "forest")).fit(history, destinations, affinity)
+        ShardForest(str(tmp_path / "forest"), shard_rows=50).fit(history, destinations, affinity)
+
+
+def test_every_kind_of_saved_model_scores_all_queries(spark, small, tmp_path):
+    history, destinations, affinity = _inputs(spark, small, tmp_path)
+    fits = {"forest": models.fit_forest, "boosted": models.fit_boosting, "adaboost": models.fit_adaboost}
+    few = {"forest": {"max_depth": 4}, "boosted": {"max_depth": 2, "max_rounds": 1}, "adaboost": {"rounds": 2}}
+    for kind, fit in fits.items():
+        path = str(tmp_path / kind)
+        fit(history, destinations, affinity, path, **few[kind])
+        rows = models.batch_model_scoring(spark, small, model_dir=path).collect()
+        assert len(rows) == read_table(spark, small, "search_queries").count()
+        assert all(len(r["probs"]) == S.NUM_CLASSES and abs(sum(r["probs"]) - 1) < 1e-9 for r in rows)
 
 
 def test_stratified_sides_do_not_depend_on_partitioning(spark, small, tmp_path):
@@ -129,12 +141,11 @@ def test_split_from_summed_partials_equals_split_from_total():
     assert set(total["feature"]) <= {-1, 0, 3, 5}
 
 
-def test_boosting_reduce_path_agrees_with_single_partition(spark, small, tmp_path):
-    history, destinations, affinity = _inputs(spark, small, tmp_path)
-    rows = stratified_split(training_rows(history, destinations, affinity), label="label").select("features", "label", "held_out")
+def test_boosting_grows_the_same_trees_for_any_number_of_partitions(spark, small, tmp_path):
+    rows = models.boosting_rows(*_inputs(spark, small, tmp_path))
     one = HistBoost(str(tmp_path / "one"), max_depth=2, max_rounds=1)
     many = HistBoost(str(tmp_path / "many"), max_depth=2, max_rounds=1, rows_per_task=40)
     h1 = one.fit(rows).collect()[0]
     h2 = many.fit(rows).collect()[0]
-    assert abs(h1["train_map5"] - h2["train_map5"]) < 0.02
-    assert abs(h1["valid_map5"] - h2["valid_map5"]) < 0.02
+    assert one.trees[0].to_json() == many.trees[0].to_json()
+    assert np.allclose([h1["train_map5"], h1["valid_map5"]], [h2["train_map5"], h2["valid_map5"]])
