@@ -74,15 +74,19 @@ def _rare_first(tokens: Column, common: list[int]) -> Column:
     return F.sort_array(F.transform(tokens, placed))
 
 
+def _parity(tokens: Column | str) -> Column:
+    """64 parity bits of a token set. Two sets differ in at least as many tokens as parities in bits."""
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), (t % 64).cast("int"))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+
+
 def _sketch(tokens: str) -> list[Column]:
-    """256 parity bits of a token set. Two sets differ in at least as many tokens as sketches in bits."""
+    """Four parities, each of the tokens with the same next two bits."""
 
     def part(number: int) -> Column:
-        bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), (t % 64).cast("int"))
-        own = F.filter(tokens, lambda t: F.shiftright(t, 6) % 4 == number)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+        return _parity(F.filter(tokens, lambda t: F.shiftright(t, 6) % 4 == number)).alias(f"bits{number}")
 
-    return [part(number).alias(f"bits{number}") for number in range(4)]
+    return [part(number) for number in range(4)]
 
 
 def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, similarity: float, run: int, out: str) -> DataFrame:
@@ -119,10 +123,13 @@ def _needed(n: str, other: str, similarity: float) -> Column:
 
 
 def _possible(a: str, b: str, similarity: float) -> Column:
-    """Length and position filter for two sets (structs n, place) that share a token."""
+    """Length, position and parity filter for two sets (structs n, place, parity) that share a token."""
     n, m, i, j = f"{a}.n", f"{b}.n", f"{a}.place", f"{b}.place"
     shared = F.least(i, j) + F.least(F.col(n) - F.col(i), F.col(m) - F.col(j))
-    return (F.least(n, m) >= F.greatest(n, m) * similarity) & (shared >= _needed(n, m, similarity))
+    apart = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    needed = _needed(n, m, similarity)
+    fits = (shared >= needed) & (apart <= F.col(n) + F.col(m) - 2 * needed)
+    return (F.least(n, m) >= F.greatest(n, m) * similarity) & fits
 
 
 def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> DataFrame:
@@ -133,17 +140,16 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> D
     prefix = F.slice("tokens", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity).cast("int") + 1)
     lines = write_table(
         _lines(docs).select("doc_id", "line_no", tokens.alias("tokens")).withColumn("n", F.size("tokens"))
-        .select("doc_id", "line_no", "n", F.xxhash64("tokens").alias("key"), prefix.alias("prefix")),
+        .select("doc_id", "line_no", "n", F.xxhash64("tokens").alias("key"), _parity("tokens").alias("parity"), prefix.alias("prefix")),
         f"{out}/lines",
     )
     firsts = write_table(
         lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("f")).select("key", "f.*"), f"{out}/sets"
     )
-    # One exchange by token serves both the copies of a set and the sets of a token.
-    entries = (
-        lines.select("doc_id", "line_no", "key", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
-        .groupBy("token", "key").agg(F.min(F.struct("doc_id", "line_no", "key", "n", "place")).alias("own"))
-    )
+    # Only the first line of every set is indexed. The join's keys differ for copies, so a large group of them is spread.
+    entries = lines.join(firsts, ["key", "doc_id", "line_no"], "left_semi").select(
+        "doc_id", "line_no", "key", "n", "parity", F.posexplode("prefix").alias("place", "token")
+    ).select("token", F.struct("doc_id", "line_no", "key", "n", "place", "parity").alias("own"))
     group = Window.partitionBy("token")
     shared = write_table(
         entries.withColumn("sets", F.count("*").over(group)).withColumn("first", F.min("own").over(group)).filter("sets > 1")
