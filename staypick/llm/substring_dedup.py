@@ -13,7 +13,7 @@ share a doc_id count as one document; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staypick.llm.rolling import Rolling, chosen_places, joined_spans, mixed
 
-EDGES = "edge long, doc_id long, start long, hashes binary, known long"
+EDGES = "edge long, doc_id long, start long, windows binary, n long"
 SPANS = "doc_id long, start long, stop long"
 
 
@@ -40,10 +40,11 @@ def word_hashes(text: bytes) -> np.ndarray:
 def document_edges(words: np.ndarray, window: int, k: int) -> Iterator[tuple[int, int, bytes]]:
     """(edge, first window that chose it, hashes of these windows) in order.
 
-    A window's hash is cut to 32 bits, as it is only compared under its edge's 64 bits.
+    Each window has 64 bits of its own besides its edge's: the ends of a passage that many
+    documents share put a different window of each of them under one edge.
     """
     rolled = Rolling(mixed(words))
-    edges, windows = rolled.windows(k), rolled.windows(window).astype(np.uint32)
+    edges, windows = rolled.windows(k), rolled.windows(window)
     places = chosen_places(edges, window - k + 1)
     if len(places):
         firsts = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
@@ -52,27 +53,28 @@ def document_edges(words: np.ndarray, window: int, k: int) -> Iterator[tuple[int
             yield edge, a, windows[a:b].tobytes()
 
 
-def settled(edges: list[int], doc_ids: list[int], starts: list[int], hashes: list[bytes]) -> pa.RecordBatch:
+def settled(edges: list[int], doc_ids: list[int], starts: list[int], runs: list[bytes], sizes: list[int]) -> pa.RecordBatch:
     """Rows of EDGES, without those that a smaller document of the same batch already settles.
 
-    Their windows are known to repeat. They travel as spans, joined where they follow each other,
-    with ``known`` windows and under a key of their own, so that a frequent passage doesn't pile up.
+    ``runs`` tell the windows of an edge apart and ``sizes`` count them. Settled windows are known
+    to repeat. They travel as spans, joined where they follow each other, without ``windows`` and
+    under a key of their own, so that a frequent passage doesn't pile up.
     """
     smallest: dict[tuple[int, bytes], int] = {}
-    for key, doc_id in zip(zip(edges, hashes), doc_ids):
+    for key, doc_id in zip(zip(edges, runs), doc_ids):
         if doc_id <= smallest.get(key, doc_id):
             smallest[key] = doc_id
     open_rows, spans = [], []
-    for edge, doc_id, start, run in zip(edges, doc_ids, starts, hashes):
+    for edge, doc_id, start, run, n in zip(edges, doc_ids, starts, runs, sizes):
         if smallest[edge, run] == doc_id:
-            open_rows.append((edge, doc_id, start, run, 0))
+            open_rows.append((edge, doc_id, start, run, n))
         elif spans and spans[-1][1] == doc_id and spans[-1][2] + spans[-1][4] == start:
-            spans[-1][4] += len(run) // 4
+            spans[-1][4] += n
         else:
-            spans.append([edge ^ start * 0x9E3779B1 % (1 << 62), doc_id, start, b"", len(run) // 4])
+            spans.append([edge ^ start * 0x9E3779B1 % (1 << 62), doc_id, start, b"", n])
     columns = list(zip(*open_rows, *spans)) or [()] * 5
     kinds = [pa.int64()] * 3 + [pa.binary(), pa.int64()]
-    names = ["edge", "doc_id", "start", "hashes", "known"]
+    names = ["edge", "doc_id", "start", "windows", "n"]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
 
@@ -81,7 +83,7 @@ def edges(docs: DataFrame, window: int, k: int) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
-                rows += [(e, doc_id, a, h) for e, a, h in document_edges(word_hashes(text.as_py()), window, k)]
+                rows += [(e, doc_id, a, h, len(h) // 8) for e, a, h in document_edges(word_hashes(text.as_py()), window, k)]
                 if len(rows) > 50_000:
                     yield settled(*zip(*rows))
                     rows = []
@@ -101,7 +103,7 @@ class Seen:
         """Which windows also stand in a smaller document. ``row`` is each window's row."""
         held = np.full(len(self.keys), self.edge if len(self.keys) else 0, np.int64)
         edges, docs = np.concatenate((held, edge[row])), np.concatenate((self.docs, doc[row]))
-        keys = np.concatenate((self.keys, window.astype(np.uint64)))
+        keys = np.concatenate((self.keys, window))
         _, first, back = np.unique(mixed(edges.view(np.uint64)) + keys, return_index=True, return_inverse=True)
         if len(edge):
             last = first[edges[first] == edge[-1]]
@@ -109,8 +111,15 @@ class Seen:
         return (docs[first][back] < docs)[len(held):]
 
 
-def repeated_spans(edge_rows: DataFrame, window: int) -> DataFrame:
-    """(doc_id, start, stop): words covered by windows that a smaller document also holds."""
+def stored_hashes(runs: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(runs), np.uint64)
+
+
+def repeated_spans(edge_rows: DataFrame, window: int, hashes: Callable[[list[bytes]], np.ndarray] = stored_hashes) -> DataFrame:
+    """(doc_id, start, stop): words covered by windows that a smaller document also holds.
+
+    ``hashes`` gives the 64-bit hashes of all windows in a list of runs.
+    """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Seen()
@@ -118,20 +127,20 @@ def repeated_spans(edge_rows: DataFrame, window: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             edge, doc, start = (batch.column(i).to_numpy() for i in range(3))
-            blobs = batch.column(3).to_pylist()
-            sizes = np.array([len(b) // 4 for b in blobs])
+            runs, n = batch.column(3).to_pylist(), batch.column(4).to_numpy()
+            known = np.array([not run for run in runs])
+            sizes = np.where(known, 0, n)
             row = np.repeat(np.arange(len(edge)), sizes)
             place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            again = seen.repeated(edge, doc, row, np.frombuffer(b"".join(blobs), np.uint32))
+            again = seen.repeated(edge, doc, row, hashes(runs))
             row, place = row[again], place[again]
             first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)))) if len(row) else row
             last = np.concatenate((first[1:] - 1, [len(row) - 1])) if len(row) else row
-            known = batch.column(4).to_numpy()
             settled_rows = np.flatnonzero(known)
             spans = (
                 np.concatenate((doc[row[first]], doc[settled_rows])),
                 np.concatenate((place[first], start[settled_rows])),
-                np.concatenate((place[last], start[settled_rows] + known[settled_rows] - 1)) + window,
+                np.concatenate((place[last], start[settled_rows] + n[settled_rows] - 1)) + window,
             )
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in spans], names=["doc_id", "start", "stop"])
 

@@ -3,7 +3,8 @@
 Only suffixes that can repeat are compared. Every string of ``length`` bytes names the k-byte
 gram inside it with the smallest hash, so equal strings name equal grams. A first pass finds
 the grams that occur more than once; the suffixes around these are then sorted by gram and
-document, and each is compared with the smallest document that holds the same string.
+document, and each is compared with the smallest document that holds the same string. They travel
+as text, which takes less room than a hash of every string, and are hashed where they are compared.
 
 Texts are packed once into compressed chunks in the shared folder. The passes read the chunks,
 and only marks and spans are shuffled.
@@ -72,7 +73,7 @@ class Chunk:
 
     def name_grams(self, length: int, k: int) -> None:
         rolled = Rolling(np.frombuffer(self.line, np.uint8).astype(np.uint64) + np.uint64(1))
-        grams, self.strings = rolled.windows(k), rolled.windows(length).astype(np.uint32)
+        grams = rolled.windows(k)
         places = chosen_places(grams, length - k + 1)
         owner = np.repeat(np.arange(len(self.stops)), self.stops - self.starts + 1)[: len(places)]
         whole = np.arange(len(places)) + length <= self.stops[owner]
@@ -122,6 +123,16 @@ def _with_facts(chunks: DataFrame, facts: DataFrame, size_in_bytes: int) -> Data
     return chunks.join(F.broadcast(facts) if size_in_bytes <= DEFAULT_BROADCAST_BYTES else facts, "chunk", "left")
 
 
+def string_hashes(runs: list[bytes], length: int) -> np.ndarray:
+    """64-bit hash of every string of ``length`` bytes inside each run."""
+    hashes = Rolling(np.frombuffer(b"".join(runs), np.uint8).astype(np.uint64) + np.uint64(1)).windows(length)
+    inside = np.ones(len(hashes) + length - 1, bool)
+    stops = np.cumsum([len(run) for run in runs if run], dtype=np.int64)
+    for step in range(1, length):
+        inside[stops - step] = False
+    return hashes[inside[: len(hashes)]]
+
+
 def repeating_suffixes(chunks: DataFrame, length: int, k: int, buckets: int) -> DataFrame:
     """Runs of strings around every gram that occurs more than once; ``start`` is chunk << 32 + byte."""
 
@@ -139,9 +150,9 @@ def repeating_suffixes(chunks: DataFrame, length: int, k: int, buckets: int) ->
                 found = np.flatnonzero(again & known[chunk.owner])
                 names = np.array([i or 0 for i in ids], np.int64)[chunk.owner[found]]
                 first, last = chunk.first[found], chunk.last[found]
-                hashes = [chunk.strings[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist())]
+                runs = [chunk.line[a:b] for a, b in zip(first.tolist(), (last + length - 1).tolist())]
                 grams = chunk.gram[found].view(np.int64).tolist()
-                yield settled(grams, names.tolist(), (first + (number << 32)).tolist(), hashes)
+                yield settled(grams, names.tolist(), (first + (number << 32)).tolist(), runs, (last - first).tolist())
 
     marks = write_table(repeated_grams(chunks, length, k, buckets), new_output_dir(chunks.sparkSession, "gram-marks"))
     size = marks.agg(F.sum(F.length("marks") + 16)).first()[0] or 0
@@ -158,7 +169,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, k: int = 26) -> D
     """
     chunks = pack_texts(docs, new_output_dir(docs.sparkSession, "packed-texts"))
     total = chunks.agg(F.sum("bytes")).first()[0] or 0
-    spans = repeated_spans(repeating_suffixes(chunks, length, k, 1 + total // BUCKET_BYTES), length)
+    spans = repeated_spans(repeating_suffixes(chunks, length, k, 1 + total // BUCKET_BYTES), length, lambda runs: string_hashes(runs, length))
     place = F.col("start").bitwiseAND((1 << 32) - 1)
     found = spans.groupBy(F.shiftright("start", 32).alias("chunk")).agg(
         F.collect_list(F.struct(place.alias("start"), (F.col("stop") - F.col("start") + place).alias("stop"))).alias("spans")

@@ -68,6 +68,16 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert row.kept_text.split() == [w for w, g in zip(data[row.doc_id], gone[row.doc_id]) if not g]
 
 
+@pytest.mark.parametrize("job, shared, ends", [
+    (remove_repeated_strings, "the passage that all of these texts share ", ("00216008", "00294233")),
+    (remove_repeated_passages, " ".join(f"w{i}" for i in range(49)) + " ", ("38616", "167173")),
+])
+def test_different_ends_of_a_shared_passage_stay(spark, job, shared, ends):
+    # Half of the bits of these texts' hashes agree.
+    docs = spark.createDataFrame([(i, shared + end, None, None, 0, 1) for i, end in enumerate(ends)], SCHEMA)
+    assert [r.n_removed for r in job(docs).collect()] == [0, 0]
+
+
 def test_near_equal_lines_go_after_the_first(spark):
     line = " ".join(f"w{i}" for i in range(60))
     rows = [(1, f"{line}\nshort", None, None, 0, 1), (2, f"{line} more\nother\n\n", None, None, 0, 1), (3, None, None, None, 0, 1), (4, "SHORT\nnew", None, None, 0, 1)]
