@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from staypick.llm.decontaminate import find_leaks, without_leaks
+from staypick.llm.decontaminate import MASKS, find_leaks, without_leaks
 from staypick.llm.license_scan import scan_licenses
 from staypick.llm.line_dedup import duplicate_lines, without_duplicate_lines
 from staypick.llm.mixing import mix_sources
@@ -144,6 +144,22 @@ def test_leaks_are_found_with_replaced_words(spark, docs):
     assert {r.doc_id for r in without_leaks(held, bench).collect()} == {2, 3}
 
 
+def test_leaks_are_found_in_parts_and_with_words_added_or_left_out(spark):
+    item = [f"term{i}" for i in range(50)]
+    texts = [item[:25], item[25:], item[:25] + ["new"] + item[25:], item[:24] + item[25:], ["x" if i % 4 == 3 else w for i, w in enumerate(item)], item[:9]]
+    held = spark.createDataFrame([(i, " ".join(["so", *t, "on"]), None, None, 0, 1) for i, t in enumerate(texts)], SCHEMA)
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: r.n_equal for r in find_leaks(held, bench).collect()} == {0: 25, 1: 25, 2: 49, 3: 48, 4: 38}
+
+
+def test_masks_meet_every_pattern_of_replaced_words():
+    masks = [(int(m[::-1], 2), len(m)) for m in MASKS]
+    for n in range(9, 18):
+        for equal in range(1 << n):
+            if equal.bit_count() >= 0.6 * n:
+                assert any(equal >> at & mask == mask for mask, size in masks for at in range(n - size + 1)), f"{equal:0{n}b}"
+
+
 def test_licence_phrases_and_wrong_letters(spark):
     rows = [(1, "Under the MIT-License, or CC BY.", None, None, 0, 1), (2, "GNU Genral Public Licence v3", None, None, 0, 1), (3, None, None, None, 0, 1)]
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
