@@ -6,4 +6,11 @@ models over date, destination and label-affinity features. Everything is a DataF
 operator; pipelines in :mod:`staypick.plans` compose them into jobs over stored tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with their code, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

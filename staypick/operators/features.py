@@ -9,6 +9,7 @@ scoring rows get exactly the same layout.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from staypick.functions.dates import date_feature_columns
 from staypick.session import broadcast_if_small
 
 FEATURES = "features"
+# Cells into which a range of values is divided at a time.
+CELLS = 512
 
 
 def destination_vectors(destinations: DataFrame, names: list[str] = S.DESTINATION_FEATURES) -> DataFrame:
@@ -62,22 +65,35 @@ def date_features(rows: DataFrame, id_col: str = S.QUERY_ID) -> DataFrame:
 
 
 def quantile_cuts(rows: DataFrame, bins: int = 32, rel_error: float = 0.01) -> DataFrame:
-    """(feature, bin, cut) from one aggregate of ``percentile_approx`` per feature.
+    """(feature, bin, cut): values near the ranks b/bins (b = 1..bins-1) of every feature.
 
-    Each summary is partial-aggregated per task and merged, with a rank error of at most
-    ``rel_error`` times the row count; cuts are made non-decreasing.
+    The values of each feature are counted in cells of equal width. A cell that holds a wanted rank and
+    more than ``rel_error`` of all rows is counted again in narrower cells, unless it holds one value only.
+    Counts don't depend on the order of rows, so neither do the cuts. ``rows`` is read once per step and
+    should be a stored table; what reaches the driver is bounded by features x cells.
     """
-    n = len(S.FEATURE_NAMES)
-    probs = [b / bins for b in range(1, bins)]
-    accuracy = int(round(1 / rel_error))
-    row = rows.agg(
-        *[F.percentile_approx(F.col(FEATURES)[i], probs, accuracy).alias(f"f{i}") for i in range(n)]
-    ).collect()[0]
-    cuts = [row[f"f{i}"] for i in range(n)]
-    out = []
-    for f, values in enumerate(cuts):
-        running = float("-inf")
-        for b, v in enumerate(values, start=1):
-            running = max(running, v)
-            out.append((f, b, float(running)))
-    return rows.sparkSession.createDataFrame(out, "feature int, bin int, cut double")
+    spark = rows.sparkSession
+    values = rows.select(F.posexplode(FEATURES).alias("feature", "x"))
+    cells = values.groupBy("feature").agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("x").alias("n")).toPandas()
+    while True:
+        cells = cells.sort_values(["feature", "low"], ignore_index=True)
+        upto = cells.groupby("feature")["n"].cumsum()
+        total = cells.groupby("feature")["n"].transform("sum")
+        # How many of the wanted ranks lie up to the end of a cell, and before it.
+        reached, before = upto * bins // total, (upto - cells["n"]) * bins // total
+        wide = (reached > before) & (cells["n"] > rel_error * total) & (cells["low"] < cells["high"])
+        if not wide.any():
+            break
+        ranges = spark.createDataFrame(cells[wide][["feature", "low", "high"]], "feature int, low double, high double")
+        place = F.floor((F.col("x") - F.col("low")) / (F.col("high") - F.col("low")) * CELLS)
+        inside = values.join(F.broadcast(ranges), "feature").filter(F.col("x").between(F.col("low"), F.col("high")))
+        finer = inside.groupBy("feature", F.col("low").alias("range"), place.alias("place")).agg(
+            F.min("x").alias("low"), F.max("x").alias("high"), F.count("x").alias("n")
+        )
+        cells = pd.concat([cells[~wide], finer.select("feature", "low", "high", "n").toPandas()])
+    out = [
+        (int(feature), b, float(high))
+        for feature, high, first, last in zip(cells["feature"], cells["high"], before, reached)
+        for b in range(int(first) + 1, min(int(last), bins - 1) + 1)
+    ]
+    return spark.createDataFrame(out, "feature int, bin int, cut double")

@@ -1,13 +1,21 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from staypick import schema as S
+from staypick.functions.metrics import mean_reciprocal_rank
+from staypick.models.adaboost import SammeR
+from staypick.models.binning import added_up
 from staypick.models.boosting import HistBoost, Tree, apply_tree
 from staypick.models.forest import NoEligibleShard, ShardForest
+from staypick.models.trees import Trees, grow_tree
+from staypick.operators.blend import top5
 from staypick.operators.splits import stratified_split
 from staypick.plans import models
+from staypick.plans.evaluation import popularity_list, split_search_log, write_split
 from staypick.plans.features import query_features, training_rows, typed_queries, write_affinity
+from staypick.sources.logs import apply_schema
 from staypick.sources.tables import read_table
 
 
@@ -92,16 +100,78 @@ def test_stratified_sides_do_not_depend_on_partitioning(spark, small, tmp_path):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def test_quantile_cuts_are_monotone(spark, small, tmp_path):
+def test_quantile_cuts_are_near_their_ranks_and_ignore_row_order(spark, small, tmp_path):
     history, destinations, affinity = _inputs(spark, small, tmp_path)
-    cuts = models.quantile_cuts(training_rows(history, destinations, affinity)).collect()
-    assert len(cuts) == 273 * 31
-    by_feature = {}
-    for r in cuts:
-        by_feature.setdefault(r["feature"], []).append((r["bin"], r["cut"]))
-    for values in by_feature.values():
-        ordered = [c for _, c in sorted(values)]
-        assert ordered == sorted(ordered)
+    rows = training_rows(history, destinations, affinity).select("features")
+    found = models.quantile_cuts(rows).toPandas().sort_values(["feature", "bin"])
+    assert found.equals(models.quantile_cuts(rows.repartition(7)).toPandas().sort_values(["feature", "bin"]).set_index(found.index))
+    cuts = found["cut"].to_numpy().reshape(273, 31)
+    values = np.array([r.features for r in rows.collect()])
+    for feature, own in enumerate(cuts):
+        column = np.sort(values[:, feature])
+        assert (np.diff(own) >= 0).all() and np.isin(own, column).all()
+        wanted = np.arange(1, 32) * len(column) / 32
+        below, upto = (np.searchsorted(column, own, side) for side in ("left", "right"))
+        assert (below < wanted + 0.01 * len(column)).all() and (upto >= wanted - 0.01 * len(column)).all()
+
+
+def test_quantile_cuts_of_skewed_values(spark):
+    # One feature with a far outlier, so that equal cells have to be narrowed several times.
+    values = [[float(i), 3.0] for i in range(2000)] + [[1e12, 3.0]]
+    cuts = models.quantile_cuts(spark.createDataFrame([(v,) for v in values], "features array<double>"), bins=4).collect()
+    found = {(r.feature, r.bin): r.cut for r in cuts}
+    assert len(found) == 6 and all(found[1, b] == 3.0 for b in (1, 2, 3))
+    assert all(abs(found[0, b] - 500 * b) <= 20 for b in (1, 2, 3))
+
+
+def test_splits_between_leaves_with_the_same_top_class_stay():
+    """Class 0 leads on both sides of the only split (90 to 10 and 60 to 40)."""
+    bins = np.repeat(np.array([[0], [1]], np.uint8), 100, axis=0)
+    label = np.array([0] * 90 + [1] * 10 + [0] * 60 + [1] * 40)
+    tree = grow_tree(bins, label, 32, 1, None, np.random.default_rng(0))
+    assert tree["feature"] == [0, -1, -1]
+    votes = Trees.joined(pd.DataFrame([tree])).votes(np.array([[0], [1]], np.uint8), 3)
+    assert np.allclose(votes, [[0.9, 0.1, 0], [0.6, 0.4, 0]], atol=1e-8)
+
+
+def test_trees_walked_together_equal_trees_walked_alone():
+    draw = np.random.default_rng(3)
+    bins, label = draw.integers(0, 32, (500, 9)).astype(np.uint8), draw.integers(0, 6, 500)
+    rows = [grow_tree(bins, label, 32, 3, depth, np.random.default_rng(i)) for i, depth in enumerate((None, 2, 0))]
+    alone = sum(Trees.joined(pd.DataFrame([row])).votes(bins, 6) for row in rows)
+    assert (Trees.joined(pd.DataFrame(rows)).votes(bins, 6) == alone).all()
+    full = Trees.joined(pd.DataFrame(rows[:1])).votes(bins, 6)
+    assert (full[np.arange(500), label] == 1).all()  # unpruned: rows that differ are told apart
+
+
+def test_partial_sums_are_added_up_in_steps(spark):
+    parts = 150
+    partials = spark.createDataFrame([(k, p, [float(p), 1.0]) for p in range(parts) for k in (1, 2)], "key int, part int, sums array<double>")
+    assert sorted(map(tuple, added_up(partials, ["key"], ["sums"], parts).collect())) == [(k, [parts * (parts - 1) / 2, float(parts)]) for k in (1, 2)]
+
+
+def test_every_stump_tells_rows_apart(spark, tmp_path):
+    # Class 0 leads everywhere, so only the shares of the other classes differ between leaves.
+    rows = [([float(i % 2), 5.0], 0 if i % 10 < 6 + 3 * (i % 2) else 1 + i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "features array<double>, label int")
+    model = SammeR(str(tmp_path / "ada"), rounds=3, n_classes=3)
+    assert all(0 <= r.weighted_error < 1 for r in model.fit(table).collect())
+    assert {r.feature for r in spark.read.parquet(str(tmp_path / "ada/stumps")).collect()} == {0}
+    scored = model.score(table.withColumn("id", F.monotonically_increasing_id())).collect()
+    assert len({tuple(r.probs) for r in scored}) == 2 and all(abs(sum(r.probs) - 1) < 1e-9 for r in scored)
+
+
+def test_each_learner_beats_popularity_on_held_out_rows(spark, medium, tmp_path):
+    split = write_split(*split_search_log(spark, medium), str(tmp_path / "split"))
+    destinations = read_table(spark, medium, "destinations")
+    affinity = write_affinity(split["history"], str(tmp_path / "aff"))
+    queries = query_features(apply_schema(split["queries"], S.QUERY_COLUMNS), destinations, affinity)
+    popular = popularity_list(split["history"])
+    base = split["truth"].agg(mean_reciprocal_rank(F.array(*map(F.lit, popular)))).first()[0]
+    for fit in (models.fit_forest, models.fit_adaboost, lambda *a: models.fit_boosting(*a, max_rounds=2)[0]):
+        model = fit(split["history"], destinations, affinity, str(tmp_path / f"model-{id(fit)}"))
+        model = model[0] if isinstance(model, tuple) else model
+        assert model.score(queries).join(split["truth"], "id").agg(mean_reciprocal_rank(top5("probs"))).first()[0] > base
 
 
 def test_forest_grows_one_shard_at_a_time_and_resumes(spark, small, tmp_path):
