@@ -44,16 +44,19 @@ def recency_weight(m: Column, booking: Column) -> Column:
     return recency_weight_tenths(m, booking) / F.lit(10.0)
 
 
+def trimmed(text: Column | str) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_date(text: Column | str) -> Column:
     """Trimmed yyyy-MM-dd text to a date; anything else, or null, gives null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(F.trim(text), DATE_FORMAT)
+    return F.try_to_date(trimmed(text), DATE_FORMAT)
 
 
 def parse_checkin(text: Column | str, repair_date: str = CHECKIN_REPAIR_DATE) -> Column:
     """Check-in parse with the day-zero repair: trimmed text ending in '00' becomes ``repair_date``."""
-    text = F.col(text) if isinstance(text, str) else text
-    t = F.trim(text)
+    t = trimmed(text)
     return F.try_to_date(F.when(t.endswith("00"), F.lit(repair_date)).otherwise(t), DATE_FORMAT)
 
 

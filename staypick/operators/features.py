@@ -47,7 +47,8 @@ def with_features(
     planner (a shuffle join; adaptive execution splits a hot destination's partition).
     """
     dest = broadcast_if_small(destination_vectors(destinations))
-    joined = rows.join(dest, S.DEST, "left").join(affinity, S.CONTEXT, "left")
+    # Affinity first: its shuffle then carries the log's own columns only.
+    joined = rows.join(affinity, S.CONTEXT, "left").join(dest, S.DEST, "left")
     log_part = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in S.LOG_FEATURES])
     date_part = F.array(*[F.coalesce(c.cast("double"), F.lit(0.0)) for c in date_feature_columns()])
     features = F.concat(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staypick import schema as S
-from staypick.functions.dates import parse_date
+from staypick.functions.dates import parse_date, trimmed
 from staypick.sources.tables import POSITION, with_stored_position
 
 
@@ -20,7 +20,7 @@ def quality_counts(log: DataFrame, columns: list[str] | None = None) -> DataFram
     null), and one self-join on stored position for rows older than their predecessor.
     """
     columns = columns or S.SEARCH_NAMES
-    ci_text = F.trim(F.col(S.CHECK_IN))
+    ci_text = trimmed(S.CHECK_IN)
     ci = parse_date(S.CHECK_IN)
     co = parse_date(S.CHECK_OUT)
     counted = [("rows", F.count(F.lit(1)))]
@@ -31,7 +31,7 @@ def quality_counts(log: DataFrame, columns: list[str] | None = None) -> DataFram
         ("checkout_invalid", F.sum(F.when(F.col(S.CHECK_OUT).isNotNull() & co.isNull(), 1).otherwise(0))),
         ("checkout_before_checkin", F.sum(F.when(ci.isNotNull() & co.isNotNull() & (co < ci), 1).otherwise(0))),
     ]
-    one = log.agg(*[c.cast("bigint").alias(n) for n, c in counted])
+    one = log.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in counted])
     stacked = one.select(
         F.explode(
             F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("n")) for n, _ in counted])

@@ -19,14 +19,13 @@ tier A whose keys are always present. Ties in score go to the label compared as
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staypick import schema as S
 from staypick.functions.dates import month_index, recency_weight_tenths
-from staypick.operators.joins import all_absent, all_present
+from staypick.operators.joins import all_absent, all_present, null_safe_join
 from staypick.session import new_output_dir, write_table
 
 MONTH = "month"
@@ -260,5 +259,27 @@ def single_tier_tallies(history: DataFrame, tiers: tuple[Tier, ...] = CASCADE) -
     return out
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def tallies_as_of(history: DataFrame, queries: DataFrame, tiers: tuple[Tier, ...] = CASCADE) -> dict[str, DataFrame]:
+    """The frames of :func:`rule_tallies` as they stood at the start of each query's month.
+
+    ``queries`` holds its month index in ``_m``, and so do the returned frames, as one more key column.
+    The history is read once, for its sums per month. Running sums over a key's months then hold from one
+    change to the next, and a query's month meets exactly one of them per label.
+    """
+    units = {weight: f"_u_{weight}" for weight in UNIT_SCALE}
+    monthly = weigh(history).groupBy(*KEY_COLUMNS, S.LABEL, M_COL).agg(*[F.sum(_units(w)).alias(name) for w, name in units.items()])
+    monthly = write_table(monthly, new_output_dir(history.sparkSession, "monthly-tallies"))
+    out: dict[str, DataFrame] = {}
+    for t in tiers:
+        months = Window.partitionBy(*t.keys, S.LABEL).orderBy("_since")
+        sums = monthly.where(t.history_filter()).groupBy(*t.keys, S.LABEL, F.col(M_COL).alias("_since")).agg(F.sum(units[t.weight]).alias(UNITS))
+        running = sums.select(*t.keys, S.LABEL, "_since", F.sum(UNITS).over(months).alias(UNITS), F.lead("_since").over(months).alias("_until"))
+        held = null_safe_join(queries.select(*t.keys, M_COL).distinct(), running, list(t.keys), "inner")
+        held = held.where((F.col(M_COL) > F.col("_since")) & (F.col("_until").isNull() | (F.col(M_COL) <= F.col("_until"))))
+        out[t.name] = top_k(held, (*t.keys, M_COL), t.k, t.scale)
+        if t.blocked_by is not None:
+            keys = list(t.blocked_by.keys)
+            first = monthly.where(all_present(t.blocked_by.present)).groupBy(*keys).agg(F.min(M_COL).alias("_since"))
+            seen = null_safe_join(queries.select(*keys, M_COL).distinct(), first, keys, "inner")
+            out["block:" + t.name] = seen.where(F.col(M_COL) > F.col("_since")).select(*keys, M_COL)
+    return out
