@@ -8,7 +8,7 @@ before their whole sets are compared. Equal sets are joined once, through their
 Lines are ordered by doc_id and place, and a line goes if any earlier line of the input matches it.
 
 Defined cases: null texts have no lines; lines without words always stay; rows that share a
-doc_id count as one document; an empty table gives no rows.
+doc_id count as one document, those without one are left as they are; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staypick.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, new_output_dir, write_table
 
-COUNTERS = 1 << 18  # as 4096 groups of 64
+COUNTERS = 1 << 18
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def _run_starts(run: int) -> Column:
 
 
 def _run_hash(start: Column, run: int) -> Column:
-    """62-bit hash of the run of words at ``start``; words past the end are left out."""
-    return F.shiftrightunsigned(F.xxhash64(*[F.get("words", start + i) for i in range(run)]), 2)
+    """59-bit hash of the run of words at ``start``; words past the end are left out."""
+    return F.shiftrightunsigned(F.xxhash64(*[F.get("words", start + i) for i in range(run)]), 5)
 
 
 def _tokens(run: int) -> Column:
@@ -43,33 +43,35 @@ def _tokens(run: int) -> Column:
     return F.array_distinct(F.transform(_run_starts(run), lambda start: _run_hash(start, run)))
 
 
-def common_token_bits(lines: DataFrame, run: int, times: int = 4) -> list[int]:
-    """A bit per counter, in groups of 64: set if its tokens occur ``times`` more often than the mean.
+def token_levels(lines: DataFrame, run: int) -> list[int]:
+    """How frequent the tokens of every counter are, as levels of four bits, 16 to a number.
 
-    Every token of every line is counted. Its 12 highest bits name the group, its 6 lowest the counter.
+    Every token of every line is counted. Its 14 highest bits name the number, its 4 lowest the place in
+    it. Level 0 holds counters up to twice the mean; each further level doubles the count.
     """
     starts = lines.select("words", F.explode(_run_starts(run)).alias("start"))
     tokens = starts.select(_run_hash(F.col("start"), run).alias("t"))
-    counts = tokens.groupBy((F.shiftright("t", 50) * 64 + F.col("t") % 64).alias("c")).agg(F.count("*").alias("n"))
+    counts = tokens.groupBy((F.shiftright("t", 45) * 16 + F.col("t") % 16).alias("c")).agg(F.count("*").alias("n"))
     counts = write_table(counts, new_output_dir(lines.sparkSession, "token-counts"))
-    mean = (counts.agg(F.sum("n")).first()[0] or 0) / COUNTERS
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("c") % 64).cast("int"))
-    common = counts.filter(F.col("n") > max(times * mean, times)).groupBy(F.expr("c div 64").alias("w")).agg(F.bit_or(bit).alias("bits"))
-    words = [0] * (COUNTERS // 64)
+    mean = max((counts.agg(F.sum("n")).first()[0] or 0) / COUNTERS, 1)
+    level = F.least(F.floor(F.log2(F.col("n") / mean)), F.lit(15))
+    bits = F.call_function("shiftleft", level, (F.col("c") % 16 * 4).cast("int"))
+    common = counts.filter(F.col("n") >= 2 * mean).groupBy(F.expr("c div 16").alias("w")).agg(F.bit_or(bits).alias("bits"))
+    words = [0] * (COUNTERS // 16)
     for row in common.collect():
         words[row["w"]] = row["bits"]
     return words
 
 
-def _rare_first(tokens: Column, common: list[int]) -> Column:
-    """Tokens in order of rarity: common ones get a higher top bit, equals go by hash."""
-    table = F.from_json(F.lit(str(common)), "array<long>")
+def _rare_first(tokens: Column, levels: list[int]) -> Column:
+    """Tokens in order of rarity: the level becomes their highest bits, equals go by hash."""
+    table = F.from_json(F.lit(str(levels)), "array<long>")
 
     def placed(token: Column) -> Column:
-        group = F.get(table, F.shiftright(token, 50).cast("int"))
+        group = F.get(table, F.shiftright(token, 45).cast("int"))
         # The Python function takes a fixed distance only.
-        flag = F.call_function("shiftright", group, (token % 64).cast("int")).bitwiseAND(1)
-        return F.shiftleft(flag, 62).bitwiseOR(token)
+        level = F.call_function("shiftright", group, (token % 16 * 4).cast("int")).bitwiseAND(15)
+        return F.shiftleft(level, 59).bitwiseOR(token)
 
     return F.sort_array(F.transform(tokens, placed))
 
@@ -89,28 +91,28 @@ def _sketch(tokens: str) -> list[Column]:
     return [part(number) for number in range(4)]
 
 
-def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, similarity: float, run: int, out: str) -> DataFrame:
-    """(key) of the later set of every pair (earlier, later) that is similar enough."""
-    pairs = write_table(pairs.distinct(), f"{out}/pairs")
-    asked = pairs.select(F.col("earlier").alias("key")).union(pairs.select("later")).distinct()
-    wanted = write_table(firsts.join(asked, "key", "left_semi").select("key", "doc_id", "line_no"), f"{out}/asked")
+def _token_sets(docs: DataFrame, firsts: DataFrame, keys: DataFrame, run: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """((key, tokens), (key, sketch)) of the sets named by ``keys``, read again from their first lines."""
+    wanted = write_table(firsts.join(keys, "key", "left_semi").select("key", "doc_id", "line_no"), f"{out}/asked")
     texts = docs.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = write_table(
         _lines(texts).join(broadcast_if_small(wanted), ["doc_id", "line_no"]).select("key", _tokens(run).alias("tokens")).dropDuplicates(["key"]),
         f"{out}/tokens",
     )
-    # A sketch rules out most pairs before whole sets are moved.
-    sketches = write_table(sets.select("key", F.size("tokens").alias("n"), *_sketch("tokens")), f"{out}/sketches")
-    first, second = (sketches.toDF(*[f"{c}_{side}" for c in sketches.columns]) for side in "ab")
-    apart = sum((F.bit_count(F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(4)), F.lit(0))
-    likely = write_table(
-        pairs.join(first, F.col("earlier") == F.col("key_a")).join(second, F.col("later") == F.col("key_b"))
-        .filter(apart <= F.col("n_a") + F.col("n_b") - 2 * _needed("n_a", "n_b", similarity)).select("earlier", "later"),
-        f"{out}/likely",
-    )
+    return sets, write_table(sets.select("key", F.struct(F.size("tokens").alias("n"), *_sketch("tokens")).alias("sketch")), f"{out}/sketches")
+
+
+def _near(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches leave room for that similarity. Few pairs of other sets pass."""
+    apart = sum((F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(4)), F.lit(0))
+    return apart <= F.col(f"{a}.n") + F.col(f"{b}.n") - 2 * _needed(f"{a}.n", f"{b}.n", similarity)
+
+
+def _matched(sets: DataFrame, pairs: DataFrame, similarity: float, out: str) -> DataFrame:
+    """(key) of the later set of every pair (earlier, later) that is similar enough."""
     both = F.size(F.array_intersect("a.tokens", "b.tokens"))
     return write_table(
-        likely.join(sets.alias("a"), F.col("a.key") == F.col("earlier")).join(sets.alias("b"), F.col("b.key") == F.col("later"))
+        pairs.join(sets.alias("a"), F.col("a.key") == F.col("earlier")).join(sets.alias("b"), F.col("b.key") == F.col("later"))
         .filter(both >= (F.size("a.tokens") + F.size("b.tokens") - both) * similarity)
         .select(F.col("later").alias("key")).distinct(),
         f"{out}/matched",
@@ -136,7 +138,8 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> D
     """(doc_id, line_no) of every line that an earlier line matches; lines count from 0."""
     spark = docs.sparkSession
     out = new_output_dir(spark, "lines")
-    tokens = _rare_first(_tokens(run), common_token_bits(_lines(docs), run))
+    docs = docs.filter(F.col("doc_id").isNotNull())
+    tokens = _rare_first(_tokens(run), token_levels(_lines(docs), run))
     prefix = F.slice("tokens", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity).cast("int") + 1)
     lines = write_table(
         _lines(docs).select("doc_id", "line_no", tokens.alias("tokens")).withColumn("n", F.size("tokens"))
@@ -147,24 +150,43 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int = 5) -> D
         lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("f")).select("key", "f.*"), f"{out}/sets"
     )
     # Only the first line of every set is indexed. The join's keys differ for copies, so a large group of them is spread.
-    entries = lines.join(firsts, ["key", "doc_id", "line_no"], "left_semi").select(
-        "doc_id", "line_no", "key", "n", "parity", F.posexplode("prefix").alias("place", "token")
-    ).select("token", F.struct("doc_id", "line_no", "key", "n", "place", "parity").alias("own"))
-    group = Window.partitionBy("token")
+    entries = lines.join(firsts, ["key", "doc_id", "line_no"], "left_semi").select("key", "n", "parity", F.posexplode("prefix").alias("place", "token"))
+    met = write_table(
+        entries.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).filter("sets > 1"), f"{out}/met"
+    )
+    # Where a set stands is looked up for the few tokens that sets share.
+    own = F.struct("doc_id", "line_no", "key", "n", "place", "parity").alias("own")
     shared = write_table(
-        entries.withColumn("sets", F.count("*").over(group)).withColumn("first", F.min("own").over(group)).filter("sets > 1")
-        .select("token", "own", "first"),
-        f"{out}/shared",
+        met.join(firsts, "key").select("token", "sets", own).withColumn("first", F.min("own").over(Window.partitionBy("token"))), f"{out}/shared"
+    )
+    # Most near-equal sets match the first set of one of their tokens.
+    later = F.col("own.key") != F.col("first.key")
+    leading = write_table(
+        shared.filter(later & _possible("first", "own", similarity)).select(F.col("first.key").alias("earlier"), F.col("own.key").alias("later")).distinct(),
+        f"{out}/leading/pairs",
+    )
+    sets, sketches = _token_sets(docs, firsts, leading.select(F.explode(F.array("earlier", "later")).alias("key")).distinct(), run, f"{out}/leading")
+    a, b = (sketches.select(F.col("key").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in ("earlier", "later"))
+    likely = write_table(leading.join(a, "earlier").join(b, "later").filter(_near("earlier_sketch", "later_sketch", similarity)), f"{out}/leading/likely")
+    matched = _matched(sets, likely.select("earlier", "later"), similarity, f"{out}/leading")
+    # The others are compared with all earlier sets of their token. Sketches are part of the join there, so
+    # that a large group of copies of one line makes few pairs beside the true ones.
+    unmatched = write_table(
+        shared.filter(later & (F.col("sets") > 2)).join(matched, F.col("own.key") == matched["key"], "left_anti")
+        .select("token", F.col("own.key").alias("key"), F.col("own").alias("late"), F.col("first.key").alias("tried")),
+        f"{out}/others/open",
+    )
+    crowd = write_table(
+        shared.join(unmatched.select("token").distinct(), "token", "left_semi").select("token", F.col("own.key").alias("key"), F.col("own").alias("early")),
+        f"{out}/others/crowd",
     )
-    # Most near-equal sets match the first set of one of their tokens. Only those that do not
-    # are compared with all earlier sets, so a large group of near copies makes few pairs.
-    leading = shared.filter((F.col("own.key") != F.col("first.key")) & _possible("first", "own", similarity))
-    matched = _verified(docs, firsts, leading.select(F.col("first.key").alias("earlier"), F.col("own.key").alias("later")), similarity, run, f"{out}/leading")
-    open_sets = shared.filter(F.col("own.key") != F.col("first.key")).join(matched, F.col("own.key") == matched["key"], "left_anti")
-    others = open_sets.select("token", F.col("own").alias("late"), F.col("first.key").alias("tried")).join(
-        shared.select("token", F.col("own").alias("early")), "token"
-    ).filter((F.col("early") < F.col("late")) & (F.col("early.key") != F.col("tried")) & _possible("early", "late", similarity))
-    rest = _verified(docs, firsts, others.select(F.col("early.key").alias("earlier"), F.col("late.key").alias("later")), similarity, run, f"{out}/others")
+    sets, sketches = _token_sets(docs, firsts, crowd.select("key").distinct(), run, f"{out}/others")
+    late = unmatched.join(sketches.withColumnRenamed("sketch", "late_sketch"), "key").drop("key")
+    early = crowd.join(sketches.withColumnRenamed("sketch", "early_sketch"), "key").drop("key")
+    possible = _possible("early", "late", similarity) & _near("early_sketch", "late_sketch", similarity)
+    others = late.join(early, (late["token"] == early["token"]) & (F.col("early") < F.col("late")) & (F.col("early.key") != F.col("tried")) & possible)
+    pairs = write_table(others.select(F.col("early.key").alias("earlier"), F.col("late.key").alias("later")).distinct(), f"{out}/others/pairs")
+    rest = _matched(sets, pairs, similarity, f"{out}/others")
     known = firsts.select("key", F.col("doc_id").alias("_doc"), F.col("line_no").alias("_line")).join(
         matched.union(rest).withColumn("matched", F.lit(True)), "key", "left"
     )
@@ -181,8 +203,9 @@ def without_duplicate_lines(docs: DataFrame, similarity: float = 0.8, run: int =
     """``docs`` with the remaining lines as text, and n_chars to match."""
     removed = write_table(removed_lines(docs, similarity, run), new_output_dir(docs.sparkSession, "removed-lines"))
     size = removed.agg(F.sum(F.size("removed") * 4 + 40)).first()[0] or 0
+    removed = removed.withColumnRenamed("removed", "_removed_lines")
     rows = docs.join(F.broadcast(removed) if size <= DEFAULT_BROADCAST_BYTES else removed, "doc_id", "left")
-    stays = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed", at))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
+    stays = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_removed_lines", at))
+    text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
     rows = rows.withColumn("text", text)
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

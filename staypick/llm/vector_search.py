@@ -68,28 +68,60 @@ class Lists:
         return np.concatenate(parts) if parts else np.zeros(0, int)
 
 
-def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products in double precision, summed in column order so that equal vectors tie."""
+def exact_scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products row by row in double precision, summed in column order so that equal vectors tie."""
     total = np.zeros(len(vectors))
-    for column, weight in enumerate(query.astype(np.float64)):
-        total += vectors[:, column].astype(np.float64) * weight
+    for own, other in zip(vectors.T, queries.T):
+        total += own.astype(np.float64) * other.astype(np.float64)
     return total
 
 
-def scan(points: np.ndarray, query: np.ndarray, k: int, doubt: float, columns: int = 16) -> np.ndarray:
-    """Rows of ``points`` that may be among the k nearest to ``query``."""
+def nearest_of_each(query: np.ndarray, k: int, *order: np.ndarray) -> np.ndarray:
+    """Places of the first ``k`` entries of every query, in the order of the keys ``order``, first key first."""
+    ranked = np.lexsort((*reversed(order), query))
+    group = query[ranked]
+    return ranked[np.arange(len(group)) - np.searchsorted(group, group) < k]
+
+
+def scan(points: np.ndarray, queries: np.ndarray, k: int, doubt: float, columns: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """(query, row) of all pairs in which the row of ``points`` may be among the query's k nearest.
+
+    All pairs grow by one block of columns at a time, as one matrix product. A pair whose partial distance
+    lies too far out is given up; once few pairs are left, only these go on.
+    """
     size = points.shape[1]
     if len(points) <= 2 * k:
-        return np.arange(len(points))
-    bound = np.partition(((points[: 4 * k] - query) ** 2).sum(axis=1), k - 1)[k - 1]
-    rows, partial = np.arange(len(points)), np.zeros(len(points), np.float32)
+        return tuple(places.ravel() for places in np.indices((len(queries), len(points))))
+
+    def distances(rows: np.ndarray, start: int, stop: int) -> np.ndarray:
+        own, others = queries[:, start:stop], rows[:, start:stop]
+        return (own**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * own @ others.T
+
+    bound = np.partition(distances(points[: 8 * k], 0, size), k - 1, axis=1)[:, k - 1]
+    partial, pairs = np.zeros((len(queries), len(points)), np.float32), None
     for start in range(0, size, columns):
         stop = min(size, start + columns)
-        partial = partial + ((points[rows, start:stop] - query[start:stop]) ** 2).sum(axis=1)
         slack = (1 + doubt / np.sqrt(stop)) ** 2 if stop < size else 1.0001
-        near = partial * (size / stop) <= bound * slack
-        rows, partial = rows[near], partial[near]
-    return rows
+        limit = bound * np.float32(slack * stop / size)
+        if pairs is None:
+            partial += distances(points, start, stop)
+            near = partial <= limit[:, None]
+            if near.mean() < 0.05 or stop == size:
+                pairs = np.nonzero(near)
+                partial = partial[pairs]
+        else:
+            query, row = pairs
+            partial = partial + ((points[row, start:stop] - queries[query, start:stop]) ** 2).sum(axis=1)
+            near = partial <= limit[query]
+            pairs, partial = (query[near], row[near]), partial[near]
+    query, row = pairs
+    last = np.full(len(queries), np.inf)
+    nearest = nearest_of_each(query, k, partial)
+    full = np.bincount(query, minlength=len(queries)) >= k
+    np.maximum.at(worst := np.zeros(len(queries)), query[nearest], partial[nearest])
+    last[full] = worst[full] * 1.0001 + 1e-6  # rounding may swap near ties, so what is hardly farther stays
+    near = partial <= last[query]
+    return query[near], row[near]
 
 
 def nearest_neighbours(
@@ -99,7 +131,8 @@ def nearest_neighbours(
 
     ``queries`` holds rows of ``vectors``. Lists are fitted on at most ``sample_rows`` vectors
     picked by hash; every vector is indexed. ``probe_share`` is the share of lists that a query
-    reads: weakly clustered vectors need most of them for a recall above 0.9.
+    reads: weakly clustered vectors need most of them for a recall above 0.9, and vectors of very
+    different lengths all of them.
     """
     spark = vectors.sparkSession
     out = new_output_dir(spark, "vector-search")
@@ -144,12 +177,15 @@ def nearest_neighbours(
             block = block.sort_values("vec_id")
             ids, plain = block["vec_id"].to_numpy(), np.stack(block["embedding"]).astype(np.float32)
             points, asked_for = lists.rotated(plain), np.stack(wanted["embedding"]).astype(np.float32)
-            for query, vector, point in zip(wanted["query_id"], asked_for, lists.rotated(asked_for)):
-                kept = scan(points, point, k + 1, doubt)
-                score = exact_scores(plain[kept], vector)
-                best = np.lexsort((ids[kept], -score))[: k + 1]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[kept][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            for start in range(0, len(wanted), 512):
+                some = asked_for[start:start + 512]
+                query, row = scan(points, lists.rotated(some), k + 1, doubt)
+                score = exact_scores(plain[row], some[query])
+                best = nearest_of_each(query, k + 1, -score, ids[row])
+                found.append((wanted["query_id"].to_numpy()[start + query[best]], ids[row[best]], score[best]))
+        if found:
+            return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     # One search per distinct vector, under the smallest id that asks for it.
     firsts = asked.groupBy("embedding").agg(F.min("vec_id").alias("query_id"))

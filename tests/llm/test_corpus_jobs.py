@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staypick.llm.decontaminate import MASKS, find_leaks, without_leaks
 from staypick.llm.license_scan import scan_licenses
 from staypick.llm.line_dedup import duplicate_lines, without_duplicate_lines
@@ -191,12 +194,45 @@ def test_neighbours_match_brute_force_on_few_vectors(spark):
         assert [found[r] for r in range(1, 21)] == sorted(score, key=lambda i: (-score[i], i))[:20]
 
 
-def test_quality_model_tells_held_out_text_apart(spark, medium):
+def test_default_search_finds_most_neighbours(spark):
+    draw = np.random.default_rng(6)
+    points = draw.standard_normal((3000, 64))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = points[::20].astype(float) @ points.T.astype(float)
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    hits = [len(found[20 * i] & set(row)) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist())]
+    assert np.mean(hits) >= 18
+
+
+def test_quality_filter_tells_held_out_text_apart(spark, medium):
+    """Labels of every other document are hidden from the filter, which then has to find them."""
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
-    judged = judge_quality(docs, labels).join(labels, "doc_id").collect()
-    good = [r.keep for r in judged if r.quality == 1]
-    bad = [r.keep for r in judged if r.quality == 0]
-    assert sum(good) / len(good) > 0.95 and sum(bad) / len(bad) < 0.2
+    digits = random.Random(7)
+    junk = spark.createDataFrame([(-i, "".join(digits.choice("0123456789 ") for _ in range(400)), "en") for i in range(1, 21)], "doc_id long, text string, lang string")
+    rows = docs.select("doc_id", "text", "lang").union(junk).withColumn("keep", F.lit(1)).withColumn("toxic", F.lit("clash"))
+    judged = judge_quality(rows, labels.filter("doc_id % 2 = 0"))
+    assert judged.filter("doc_id < 0 and keep").count() == 0
+    hidden = judged.join(labels.filter("doc_id % 2 = 1"), "doc_id").collect()
+    share = lambda quality, toxic: np.mean([r.keep for r in hidden if (r.quality, r.toxic) == (quality, toxic)])
+    assert share(1, 0) > 0.95 and share(0, 0) < 0.3 and share(1, 1) < 0.4
+
+
+def test_pipeline_keeps_the_columns_of_documents(spark, odd, tmp_path):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    clash = docs.withColumn("taken", F.lit("x")).withColumn("removed", F.lit(1))
+    clash = clash.union(clash.limit(1).withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit(None).cast("string")))
+    for name, rows in (("all", clash), ("none", clash.limit(0))):
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+        for table in ("labels", "benchmark"):
+            spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(str(tmp_path / name / f"{table}.parquet"))
+    mixed = corpus_pipeline.run(spark, str(tmp_path / "all"))
+    assert sorted(mixed.columns) == sorted(clash.columns)
+    assert 0 < mixed.count() < docs.count() and mixed.filter("taken <= 0").count() == 0
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
 
 
 @pytest.mark.parametrize("job", [remove_repeated_strings, remove_repeated_passages, duplicate_lines, near_duplicates, mix_sources, scan_licenses])
