@@ -89,6 +89,24 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     return F.broadcast(df) if n <= limit_rows else df
 
 
+# Texts come back as they were written, spaces, quotes and line breaks included; a missing value is an empty field.
+CSV_OPTIONS = {
+    "header": True, "emptyValue": "", "nullValue": "", "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+# A file whose texts may hold line breaks is read by one task.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header; a missing value is an empty field."""
-    df.write.mode("errorifexists").option("header", True).option("emptyValue", "").option("nullValue", "").csv(path)
+    """Write ``df`` as CSV with a header. Times without a zone are written as yyyy-MM-dd HH:mm:ss, with a fraction if any."""
+    times = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    rows = df.withColumns(times) if times else df
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what :func:`write_csv_table` wrote, typed by ``schema``."""
+    texts = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType) for f in schema.fields])
+    rows = spark.read.schema(texts).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
