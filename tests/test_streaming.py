@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from staypick import schema as S
 from staypick.plans import lists, rules
 from staypick.sources.tables import POSITION, read_table, table_path, with_stored_position
-from staypick.streaming import jobs
+from staypick.streaming import changelog, jobs
 
 
 def _stage(spark, base, name, folder, pieces):
@@ -45,6 +45,21 @@ def test_distance_tally_stream_restart_counts_each_row_once(spark, small, tmp_pa
     assert _sorted(jobs.distance_tally_from_state(spark, out)) == _sorted(rules.distance_tally_top5(spark, small))
 
 
+def test_snapshots_bound_what_reading_the_state_costs(spark, small, tmp_path):
+    land, out = _stage(spark, small, "searches", str(tmp_path), 5), str(tmp_path / "out")
+    jobs.run_distance_tally_stream(spark, land, out, 1, snapshot_every=2)
+    assert changelog.last_snapshot(spark, out)[0] == 3
+    state = changelog.current_state(spark, out, jobs.TALLY_KEYS, jobs.TALLY_SUMS)
+    # Without the older changes the state is still whole.
+    whole = _sorted(state)
+    spark.createDataFrame([], spark.read.parquet(f"{out}/changes/batch_id=0").schema).write.mode("overwrite").parquet(f"{out}/changes/batch_id=0")
+    assert _sorted(changelog.current_state(spark, out, jobs.TALLY_KEYS, jobs.TALLY_SUMS)) == whole
+    assert _sorted(jobs.distance_tally_from_state(spark, out)) == _sorted(rules.distance_tally_top5(spark, small))
+    # A replayed batch finds its snapshot.
+    changelog.write_snapshot(spark, out, jobs.TALLY_KEYS, jobs.TALLY_SUMS, 3)
+    assert spark.read.parquet(f"{out}/snapshots/manifest").count() == 2
+
+
 def test_rule_state_stream_equals_batch(spark, odd, tmp_path):
     land = _stage(spark, odd, "searches", str(tmp_path), 4)
     out = str(tmp_path / "out")
