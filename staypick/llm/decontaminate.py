@@ -12,8 +12,10 @@ words hold three equal ones, and MASKS has every such pattern that is needed fro
 A document also counts if it quotes a part: QUOTE words of an item, or half of a shorter one, of
 which QUOTE_EQUAL agree (all, if the part has fewer).
 
-Defined cases: null and blank texts contain nothing; items with fewer than MIN_WORDS words are
-too short to search for; repeated items or documents are reported once per pair of ids; an empty
+Items with fewer than MIN_WORDS words are too short for this. They are found where all their words stand
+in a row; items with fewer than SHORTEST words are common phrases and are not searched.
+
+Defined cases: null and blank texts contain nothing; repeated items or documents are reported once per pair of ids; an empty
 table on either side gives no rows.
 """
 
@@ -27,6 +29,7 @@ from staypick.session import broadcast_if_small, new_output_dir, write_table
 #: 1: the word must agree, 0: any word
 MASKS = ("111", "1101", "1011", "11001")
 MIN_WORDS, REACH = 9, 8
+SHORTEST = 4
 QUOTE, QUOTE_EQUAL = 13, 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -68,6 +71,21 @@ def _quoted() -> Column:
     return F.exists(F.sequence(F.lit(1), F.col("n_item_words") - length + 1), lambda start: equal(start) >= F.least(length, F.lit(QUOTE_EQUAL)))
 
 
+def whole_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Where documents hold all words of short ``items`` (item_id, item) in a row; None without such items."""
+    short = items.filter(F.size("item").between(SHORTEST, MIN_WORDS - 1)).select("item_id", F.array_join("item", " ").alias("phrase"), F.size("item").alias("n"))
+    # At most MIN_WORDS - SHORTEST rows.
+    lengths = [row["n"] for row in short.select("n").distinct().collect()]
+    if not lengths:
+        return None
+    texts = docs.select("doc_id", words().alias("words")).select("doc_id", "words", F.posexplode("words").alias("place", "_word"))
+    phrases = [F.when(F.col("place") + n <= F.size("words"), F.array_join(F.slice("words", F.col("place") + 1, n), " ")) for n in lengths]
+    stands = texts.select("doc_id", "place", F.explode(F.array(*phrases)).alias("phrase")).join(broadcast_if_small(short), "phrase")
+    return stands.groupBy("doc_id", "item_id", "n").agg(F.min("place").alias("first_word")).select(
+        "doc_id", "item_id", F.col("n").alias("n_equal"), F.col("n").alias("n_item_words"), F.lit(1.0).alias("share"), "first_word"
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6, masks=MASKS) -> DataFrame:
     """Pairs (doc_id, item_id) where a document holds ``min_share`` of an item's words in place, or quotes a part.
 
@@ -75,6 +93,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6, ma
     Alignments are joined only where this can reach ``min_share``.
     """
     out = new_output_dir(docs.sparkSession, "leaks")
+    whole = whole_items(docs, benchmark.select("item_id", words().alias("item")))
     items = benchmark.select(F.col("item_id").alias("id"), words().alias("words")).filter(F.size("words") >= MIN_WORDS)
     item_seeds = seeds(items, masks).select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "seed")
     texts = docs.select(F.col("doc_id").alias("id"), words().alias("words"))
@@ -102,11 +121,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6, ma
     own = F.aggregate("equal", F.lit(0), lambda total, e: total + e)
     compared = compared.withColumn("n_equal", F.greatest("joined", own))
     best = F.max(F.struct((F.col("n_equal") / F.col("n_item_words")).alias("share"), "n_equal", "n_item_words", own.alias("own"), (-F.col("shift")).alias("back")))
-    return (
+    found = (
         compared.filter((F.col("n_equal") >= F.col("n_item_words") * min_share) | _quoted())
         .groupBy("doc_id", "item_id").agg(best.alias("b"))
         .select("doc_id", "item_id", "b.n_equal", "b.n_item_words", "b.share", (-F.col("b.back")).alias("first_word"))
     )
+    return found.unionByName(whole) if whole else found
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -80,19 +81,21 @@ class Notice:
 def scan_text(text: bytes, phrases, notices: list[Notice]) -> tuple:
     words = split_words(text)
     line = b" " + b" ".join(words) + b" "
-    first_words, base, labels, spans, score = [], set(), set(), [], 0.0
+    starts, base = [], set()
     for phrase, label in phrases:
         at = line.find(phrase)
         while at >= 0:
-            first_words.append(line.count(b" ", 0, at + 1) - 1)
+            starts.append(at + 1)
             base.add(label)
             at = line.find(phrase, at + 1)
-    for notice in notices:
-        for start, end, edits in notice.find(line):
-            first = line.count(b" ", 0, start) - 1
-            spans.append((notice.label, first, first + line.count(b" ", start, end), edits))
-            score = max(score, 1 - edits / len(notice.text))
-            labels.add(notice.label)
+    found = [(notice, *place) for notice in notices for place in notice.find(line)]
+    # Words are told by the spaces before them, which are looked up only in texts with a hit.
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32) if starts or found else np.array([], int)
+    word_at = lambda place: int(np.searchsorted(spaces, place)) - 1
+    first_words = [word_at(at) for at in starts]
+    spans = [(notice.label, word_at(start), word_at(end), edits) for notice, start, end, edits in found]
+    score = max((1 - edits / len(notice.text) for notice, _, _, edits in found), default=0.0)
+    labels = {notice.label for notice, *_ in found}
     return (
         len(words), len(first_words), min(first_words, default=None), max(first_words, default=None),
         ",".join(sorted(base)), ",".join(sorted(base | labels)), 1.0 if base else score,

@@ -29,6 +29,8 @@ from staypick.session import new_output_dir, write_table
 BITS = 64
 HASH_SEED = 42
 ROWS_PER_GROUP = 200_000
+# Rows under one key that are compared pair by pair.
+CROWD = 2048
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -148,12 +150,32 @@ def thresholds(costs: np.ndarray, max_bits: int) -> list[int]:
     return best[max_bits + 1][1]
 
 
+def split_crowds(key: np.ndarray, fps: np.ndarray, probe: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same rows, with every key of more than CROWD rows split by the other bits.
+
+    Of ``max_bits`` + 1 ranges of bits, two fingerprints within ``max_bits`` agree in one at least. A row
+    stands once under each range's value, so no link is lost and few rows meet that are no link.
+    """
+    _, number, sizes = np.unique(key, return_inverse=True, return_counts=True)
+    crowded = sizes[number] > CROWD
+    if not crowded.any():
+        return number, fps, probe
+    width = -(-64 // (max_bits + 1))
+    bits, own = fps[crowded].view(np.uint64), number[crowded] * (max_bits + 1)
+    ranges = [(bits >> np.uint64(part * width)) & np.uint64((1 << width) - 1) for part in range(max_bits + 1)]
+    # Keys of whole groups are kept apart by a negative sign.
+    split = [(own + part << width) + value.astype(np.int64) for part, value in enumerate(ranges)]
+    repeated = lambda column: np.concatenate([column[~crowded], np.tile(column[crowded], max_bits + 1)])
+    return np.concatenate([-1 - number[~crowded], *split]), repeated(fps), repeated(probe)
+
+
 def link_groups(key: np.ndarray, fps: np.ndarray, probe: np.ndarray, max_bits: int) -> pd.DataFrame:
     """Links (a, b) that join all fingerprints within ``max_bits`` under one key.
 
     Not every pair is returned: fingerprints that are already joined are not linked again, so
     there are fewer links than fingerprints.
     """
+    key, fps, probe = split_crowds(key, fps, probe, max_bits)
     order = np.lexsort((fps, probe, key))
     key, fps, probe = key[order], fps[order], probe[order]
     names, ids = np.unique(fps, return_inverse=True)

@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staypick.llm.rolling import Rolling, chosen_places, joined_spans
@@ -33,8 +33,8 @@ BUCKET_BYTES = 32_000_000
 PACKED = "doc_ids array<long>, sizes array<long>, bytes long, packed binary"
 
 
-def pack_texts(docs: DataFrame, path: str) -> DataFrame:
-    """Write all texts as rows of about CHUNK_BYTES each, numbered in column ``chunk``."""
+def pack_texts(docs: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Write all texts as rows of about ``chunk_bytes`` each, numbered from 0 in column ``chunk``."""
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, total = [], [], 0
@@ -43,7 +43,7 @@ def pack_texts(docs: DataFrame, path: str) -> DataFrame:
                 ids.append(doc_id)
                 texts.append(text.as_py() or b"")
                 total += len(texts[-1])
-                if total >= CHUNK_BYTES:
+                if total >= chunk_bytes:
                     yield _chunk(ids, texts)
                     ids, texts, total = [], [], 0
         if ids:
@@ -57,10 +57,16 @@ def pack_texts(docs: DataFrame, path: str) -> DataFrame:
             names=["doc_ids", "sizes", "bytes", "packed"],
         )
 
-    # Spark numbers rows by partition << 33 + row; 4096 chunks of a partition keep their own number.
+    # Spark numbers rows by partition << 33 + row. The chunks of earlier partitions, counted, close the gaps.
     row = F.monotonically_increasing_id()
-    number = F.shiftright(row, 33) * 4096 + row.bitwiseAND((1 << 33) - 1)
-    return write_table(docs.select("doc_id", "text").mapInArrow(packed, PACKED).withColumn("chunk", number), path)
+    stored = write_table(
+        docs.select("doc_id", "text").mapInArrow(packed, PACKED).select("*", F.shiftright(row, 33).alias("part"), row.bitwiseAND((1 << 33) - 1).alias("place")),
+        f"{path}/chunks",
+    )
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    firsts = write_table(stored.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first")), f"{path}/firsts")
+    return stored.join(F.broadcast(firsts), "part").withColumn("chunk", F.col("first") + F.col("place")).drop("part", "place", "first")
 
 
 class Chunk:

@@ -12,9 +12,9 @@ from staypick.llm.license_scan import scan_licenses
 from staypick.llm.line_dedup import duplicate_lines, without_duplicate_lines
 from staypick.llm.mixing import mix_sources
 from staypick.llm.quality import judge_quality
-from staypick.llm.simhash import fingerprint, near_duplicates
+from staypick.llm.simhash import fingerprint, link_groups, near_duplicates
 from staypick.llm.substring_dedup import remove_repeated_passages
-from staypick.llm.suffix_dedup import remove_repeated_strings
+from staypick.llm.suffix_dedup import pack_texts, remove_repeated_strings
 from staypick.llm.url_filter import judge_addresses, labelled_by_rules
 from staypick.llm.vector_search import nearest_neighbours
 
@@ -155,6 +155,13 @@ def test_leaks_are_found_in_parts_and_with_words_added_or_left_out(spark):
     assert {r.doc_id: r.n_equal for r in find_leaks(held, bench).collect()} == {0: 25, 1: 25, 2: 49, 3: 48, 4: 38}
 
 
+def test_short_items_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "Which river runs through the old town?"), (2, "of the"), (3, None), (4, "name the four inner moons")], "item_id long, text string")
+    rows = [(1, "so: which river runs -- through the OLD town, then"), (2, "which river runs through the new town of the"), (3, "name the four inner moons, name the four inner moons"), (4, None), (5, "town")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_equal"], r["first_word"]) for r in found} == {(1, 1, 7, 1), (3, 4, 5, 0)}
+
+
 def test_masks_meet_every_pattern_of_replaced_words():
     masks = [(int(m[::-1], 2), len(m)) for m in MASKS]
     for n in range(9, 18):
@@ -171,6 +178,46 @@ def test_licence_phrases_and_wrong_letters(spark):
     assert (got[3].n_words, got[3].labels, got[3].score) == (0, "", 0.0)
 
 
+def test_hits_late_in_a_very_long_text_count_words_right(spark):
+    text = "some words here MIT License " * 40_000 + "apachee license"
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"], row["labels"]) == (200_002, 40_000, 3, 199_998, "apache,mit")
+    assert [s["first_word"] for s in row["spans"] if s["label"] == "apache"] == [200_000]
+
+
+def test_a_crowded_key_keeps_every_link():
+    draw = np.random.default_rng(3)
+    heads = draw.integers(0, 1 << 50, 2500)
+    fps = np.unique(np.concatenate([heads, heads ^ (1 << draw.integers(0, 50, 2500)) ^ (1 << draw.integers(0, 50, 2500))]))
+    links = link_groups(np.zeros(len(fps), np.int64), fps, np.zeros(len(fps), bool), 4)
+    near = {}
+    for a, b in links.itertuples(index=False):
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+
+    def component(start):
+        seen, todo = {start}, [start]
+        while todo:
+            fresh = near.get(todo.pop(), set()) - seen
+            seen |= fresh
+            todo += fresh
+        return seen
+
+    for fp in fps[::250]:
+        want, todo = {fp}, [fp]
+        while todo:
+            close = fps[np.bitwise_count(fps ^ todo.pop()) <= 4]
+            todo += [x for x in close if x not in want]
+            want |= set(close)
+        assert component(fp) == want
+
+
+def test_many_chunks_of_one_partition_have_numbers_of_their_own(spark, tmp_path):
+    docs = spark.range(0, 9000, 1, 2).selectExpr("id AS doc_id", "'text' AS text")
+    chunks = pack_texts(docs, str(tmp_path / "packed"), chunk_bytes=1).select("chunk").collect()
+    assert sorted(r["chunk"] for r in chunks) == list(range(len(chunks))) and len(chunks) > 2 * 4096
+
+
 def test_longest_address_rule_wins(spark):
     urls = ["http://A.example.NET/en/1", "http://b.net/x", "http://a.example.com/de/", "http://c.org/fr/?q", "none", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
