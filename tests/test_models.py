@@ -219,3 +219,14 @@ def test_boosting_grows_the_same_trees_for_any_number_of_partitions(spark, small
     h2 = many.fit(rows).collect()[0]
     assert one.trees[0].to_json() == many.trees[0].to_json()
     assert np.allclose([h1["train_map5"], h1["valid_map5"]], [h2["train_map5"], h2["valid_map5"]])
+
+
+def test_tasks_that_share_a_part_split_its_gradients(spark, tmp_path):
+    rows, classes, features = 60, 10, 4
+    column = lambda value, kind: np.full(rows, value, kind).tobytes()
+    block = ("a", np.arange(rows * features, dtype=np.uint8).tobytes(), column(3, np.int32), column(False, bool), np.arange(rows).tobytes(), None)
+    blocks = spark.createDataFrame([block], "block string, bins binary, label binary, valid binary, row_hash binary, margins binary")
+    model = HistBoost(str(tmp_path), n_classes=classes, subsample=1.0)
+    dealt = model._dealt(blocks, 1, np.array([1, 3]), 1).collect()
+    assert len(dealt) > 1 and sum(len(r.gradients) for r in dealt) == 2 * 4 * rows * classes
+    assert all(len(r.bins) == 2 * rows for r in dealt)
