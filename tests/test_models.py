@@ -230,3 +230,13 @@ def test_tasks_that_share_a_part_split_its_gradients(spark, tmp_path):
     dealt = model._dealt(blocks, 1, np.array([1, 3]), 1).collect()
     assert len(dealt) > 1 and sum(len(r.gradients) for r in dealt) == 2 * 4 * rows * classes
     assert all(len(r.bins) == 2 * rows for r in dealt)
+
+
+def test_boosted_trees_score_few_stored_rows_in_several_tasks(spark, tmp_path):
+    leaf = Tree([np.array([[0], [0]])], [np.array([[0], [1]])], [np.full((2, 1), np.nan), np.array([[1.0, 0.0], [0.0, 2.0]])])
+    model = HistBoost(str(tmp_path), n_classes=2, cuts=[[0.5, 1.5]], trees=[leaf])
+    scored = model.score(spark.createDataFrame([(i, [float(i % 3)]) for i in range(90)], "id long, features array<double>").coalesce(1))
+    assert scored.rdd.getNumPartitions() > 1
+    # By the two splits, rows of values 0, 1 and 2 have the margins (1, 0), (0, 0) and (0, 2).
+    first = 1 / (1 + np.exp([-1.0, 0.0, 2.0]))
+    assert all(abs(r.probs[0] - first[r.id % 3]) < 1e-12 for r in scored.collect())
