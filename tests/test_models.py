@@ -15,6 +15,7 @@ from staypick.operators.splits import stratified_split
 from staypick.plans import models
 from staypick.plans.evaluation import popularity_list, split_search_log, write_split
 from staypick.plans.features import query_features, training_rows, typed_queries, write_affinity
+from staypick.session import write_table
 from staypick.sources.logs import apply_schema
 from staypick.sources.tables import read_table
 
@@ -240,3 +241,14 @@ def test_boosted_trees_score_few_stored_rows_in_several_tasks(spark, tmp_path):
     # By the two splits, rows of values 0, 1 and 2 have the margins (1, 0), (0, 0) and (0, 2).
     first = 1 / (1 + np.exp([-1.0, 0.0, 2.0]))
     assert all(abs(r.probs[0] - first[r.id % 3]) < 1e-12 for r in scored.collect())
+
+
+def test_boosting_grows_deep_trees_of_few_rows_in_as_many_jobs_as_shallow_ones(spark, small, tmp_path):
+    rows = write_table(models.boosting_rows(*_inputs(spark, small, tmp_path)), str(tmp_path / "rows"))
+    jobs = []
+    for depth in (1, 4):
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        HistBoost(str(tmp_path / f"depth-{depth}"), max_depth=depth, max_rounds=1, min_child_weight=0.5).fit(rows)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
