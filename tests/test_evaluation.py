@@ -1,12 +1,16 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches
 from staypick import schema as S
+from staypick.functions.metrics import mean_reciprocal_rank
+from staypick.operators.blend import blend, merged_lists, models_by_id, top5
 from staypick.operators.splits import holdout_split
 from staypick.plans import evaluation, evaluation_sql
 from staypick.plans.evaluation import monthly_backtest
 from staypick.plans.holdout_run import score_weights
+from staypick.sources.probs import MODELS
 from staypick.sources.tables import read_table
 
 JOBS = [
@@ -101,3 +105,20 @@ def test_the_weight_search_marks_the_best_combination(spark):
     by_weights = {tuple(r)[:3]: r for r in scores}
     assert by_weights[100, 0, 0]["best"] and sum(r["best"] for r in scores) == 1
     assert by_weights[0, 0, 100]["blend_map5"] == 0.5 and by_weights[100, 0, 0]["hybrid_map5"] == 1.0
+
+
+def test_weight_scores_equal_those_of_the_blended_and_merged_lists(spark):
+    draw = np.random.default_rng(3)
+    # Made-up probabilities in few steps, so that many are equal.
+    probs = {(i, m): (draw.integers(0, 4, 12) / 4).tolist() for i in range(40) for m in MODELS}
+    store = spark.createDataFrame([(i, m, p) for (i, m), p in probs.items()], "id long, model string, probs array<double>")
+    rules = spark.createDataFrame([(i, draw.permutation(12)[: i % 6].tolist()) for i in range(1, 40)], "id long, labels array<int>")
+    truth = spark.createDataFrame([(i, int(draw.integers(0, 12))) for i in range(40)], "id long, hotel_cluster int")
+    scores = score_weights(store, rules, truth)
+    assert "Generate" not in scores._jdf.queryExecution().optimizedPlan().toString()  # no row is repeated for each combination
+    found = {tuple(r)[:3]: tuple(r)[3:5] for r in scores.collect()}
+    assert len(found) == 67
+    for weights in [(44, 55, 1), (100, 0, 0), (30, 30, 40)]:
+        lists = blend(models_by_id(store), tuple(w / 100 for w in weights)).select("id", top5("probs").alias("own"))
+        rows = lists.join(truth, "id").join(rules, "id", "left")
+        assert found[weights] == tuple(rows.agg(mean_reciprocal_rank("own"), mean_reciprocal_rank(merged_lists(F.col("labels"), F.col("own")))).first())
