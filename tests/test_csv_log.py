@@ -31,3 +31,9 @@ def test_missing_columns_and_unreadable_records_fail(spark, tmp_path, names, cha
     _write(tmp_path / "b.csv", names, ROW | change)
     with pytest.raises((PySparkException, Py4JError)):
         read_csv_log(spark, str(tmp_path)).collect()
+
+
+def test_values_are_taken_by_their_place_and_not_from_a_map_per_record(spark, small, tmp_path):
+    log = read_table(spark, small, "searches").limit(5)
+    log.withColumn("date_time", log["date_time"].cast("string")).write.option("header", True).csv(str(tmp_path / "log"))
+    assert "map_from_arrays" not in read_csv_log(spark, str(tmp_path / "log"))._jdf.queryExecution().optimizedPlan().toString()
