@@ -60,6 +60,29 @@ def test_snapshots_bound_what_reading_the_state_costs(spark, small, tmp_path):
     assert spark.read.parquet(f"{out}/snapshots/manifest").count() == 2
 
 
+def test_a_batch_stores_its_own_rows_only(spark, small, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    rows = read_table(spark, small, "searches")
+    sizes = [300, 300, 5, 5]
+    for size in sizes:
+        rows.limit(size).coalesce(1).write.mode("append").parquet(land)
+        jobs.run_rule_state_stream(spark, land, out)
+    stored = spark.read.parquet(f"{out}/changes").groupBy("batch_id").agg(F.sum("_m").alias("m"))
+    own = {n: rows.limit(n).select(jobs.month_index(S.EVENT_TIME).alias("m")).agg(F.sum("m")).first()[0] for n in {*sizes}}
+    assert [r["m"] for r in stored.orderBy("batch_id").collect()] == [own[n] for n in sizes]
+
+
+def test_no_snapshot_before_enough_has_changed(spark, small, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    rows = read_table(spark, small, "searches").where(F.col(S.DIST).isNotNull() & F.col(S.CITY).isNotNull())
+    found = []
+    for size in (300, 5, 300):
+        rows.limit(size).coalesce(1).write.mode("append").parquet(land)
+        jobs.run_distance_tally_stream(spark, land, out, 1, snapshot_every=1)
+        found.append(changelog.last_snapshot(spark, out)[0])
+    assert found == [0, 0, 2]
+
+
 def test_rule_state_stream_equals_batch(spark, odd, tmp_path):
     land = _stage(spark, odd, "searches", str(tmp_path), 4)
     out = str(tmp_path / "out")
