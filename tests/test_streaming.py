@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staypick import schema as S
+from staypick.operators.joins import matching
 from staypick.plans import lists, rules
 from staypick.sources.tables import POSITION, read_table, table_path, with_stored_position
 from staypick.streaming import changelog, jobs
@@ -83,6 +84,12 @@ def test_no_snapshot_before_enough_has_changed(spark, small, tmp_path):
     assert found == [0, 0, 2]
 
 
+def test_matching_keeps_asked_rows_and_takes_null_for_a_value(spark):
+    table = spark.createDataFrame([(1, None, "a"), (1, 2, "b"), (2, 2, "c"), (None, None, "d")], "x int, y int, name string")
+    asked = spark.createDataFrame([(1, None), (1, None), (2, 2), (3, 3)], "x int, y int")
+    assert sorted(r["name"] for r in matching(table, asked, ["x", "y"]).collect()) == ["a", "c"]
+
+
 def test_rule_state_stream_equals_batch(spark, odd, tmp_path):
     land = _stage(spark, odd, "searches", str(tmp_path), 4)
     out = str(tmp_path / "out")
