@@ -196,6 +196,23 @@ def test_forest_grows_one_shard_at_a_time_and_resumes(spark, small, tmp_path):
         assert len(r["probs"]) == 3 and abs(sum(r["probs"]) - 1) < 1e-9
 
 
+def test_forest_prepares_its_rows_once_for_all_calls(spark, small, tmp_path, monkeypatch):
+    # Three classes (cluster mod 3) so that 500-row shards can cover every class.
+    history = read_table(spark, small, "searches").withColumn(S.LABEL, F.col(S.LABEL) % 3)
+    destinations = read_table(spark, small, "destinations")
+    affinity = write_affinity(history, str(tmp_path / "aff"))
+    made, rows_of = [], ShardForest.training_rows
+    monkeypatch.setattr(ShardForest, "training_rows", lambda *args: made.append(1) or rows_of(*args))
+    stepwise, whole = (ShardForest(str(tmp_path / name), shard_rows=500, n_classes=3, max_depth=4) for name in ("stepwise", "whole"))
+    while stepwise.fit(history, destinations, affinity, max_new_trees=1):
+        pass
+    assert len(made) == 1
+    # Stops change nothing in the trees.
+    whole.fit(history, destinations, affinity)
+    trees = [sorted(map(str, forest.trees(spark).collect())) for forest in (stepwise, whole)]
+    assert len(trees[0]) >= 2 and trees[0] == trees[1]
+
+
 def test_split_from_summed_partials_equals_split_from_total():
     from staypick.models.boosting import best_splits
 
