@@ -7,7 +7,9 @@ from compare import assert_matches
 from staypick import schema as S
 from staypick.plans import rules, rules_sql
 from staypick.operators.match import cascade_long, match_queries
+from staypick.operators import tally
 from staypick.operators.tally import rule_tallies, single_tier_tallies
+from staypick.session import in_parts
 
 JOBS = [
     ("month_recency_weights", rules_sql.MONTH_RECENCY_WEIGHTS_SQL),
@@ -122,3 +124,19 @@ def test_lists_never_repeat_and_respect_tiers(spark, odd):
             assert "A" not in r["tiers"]
         else:
             assert "B" not in r["tiers"]
+
+
+def test_tallies_of_one_large_file_are_summed_in_parts(spark, small, monkeypatch):
+    history = rules.read_table(spark, small, "searches").coalesce(1)
+    sizes = []
+
+    def small_parts(rows, keys):
+        parts = in_parts(rows, keys, 200)
+        sizes.extend(r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect())
+        return parts
+
+    monkeypatch.setattr(tally, "in_parts", small_parts)
+    got, want = rule_tallies(history), single_tier_tallies(history)
+    assert sum(sizes) == history.count() and max(sizes) < 400
+    for name, frame in want.items():
+        assert sorted(map(str, got[name].collect())) == sorted(map(str, frame.select(got[name].columns).collect()))
