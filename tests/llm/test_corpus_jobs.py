@@ -1,6 +1,7 @@
 """Text jobs against brute-force versions on small rows. All texts here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from staypick.llm.decontaminate import MASKS, find_leaks, without_leaks
 from staypick.llm.license_scan import scan_licenses
 from staypick.llm.line_dedup import duplicate_lines, without_duplicate_lines
 from staypick.llm.mixing import mix_sources
-from staypick.llm.quality import judge_quality
+from staypick.llm.quality import discounts, judge_quality, scored
 from staypick.llm.simhash import fingerprint, link_groups, near_duplicates
 from staypick.llm.substring_dedup import remove_repeated_passages
 from staypick.llm.suffix_dedup import pack_texts, remove_repeated_strings
@@ -268,6 +269,42 @@ def test_quality_filter_tells_held_out_text_apart(spark, medium):
     assert share(1, 0) > 0.95 and share(0, 0) < 0.3 and share(1, 1) < 0.4
 
 
+def _perplexity(text, trusted):
+    """Modified Kneser-Ney over single bytes, order 4, from plain dictionaries."""
+    padded = lambda t: b"\n\n\n" + t.encode()
+    grams = lambda t: [padded(t)[i:i + 4] for i in range(len(t.encode()))]
+    levels = [Counter(g for t in trusted for g in grams(t))]
+    for _ in range(3):
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    offs = [[0, *discounts([sum(n == i for n in level.values()) for i in range(1, 5)])] for level in levels]
+
+    def share(gram):
+        if not gram:
+            return 1 / 256
+        level, off = levels[4 - len(gram)], offs[4 - len(gram)]
+        after = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return share(gram[1:])
+        n = level[gram]
+        return (n - off[min(n, 3)] + sum(off[min(m, 3)] for m in after) * share(gram[1:])) / sum(after)
+
+    return np.exp(-np.mean([np.log(share(g)) for g in grams(text)]))
+
+
+@pytest.mark.parametrize("common", [1 << 20, 40, 0])
+def test_perplexity_matches_brute_force_over_all_bytes(spark, common):
+    draw = random.Random(3)
+    # Over 100 different bytes, so that rare ones must be told apart too.
+    letters = [chr(c) for c in (*range(33, 127), *range(0x430, 0x450))]
+    trusted = ["".join(draw.choice(letters[: draw.choice((5, 20, 126))]) for _ in range(150)) for _ in range(8)]
+    texts = [*trusted[:2], "".join(letters[::-1]), "".join(draw.choices(letters, k=90)), "z", "", None, trusted[0]]
+    docs = spark.createDataFrame([(None if i == 7 else i, t, None, None, 0, 1) for i, t in enumerate(texts)], SCHEMA)
+    known = spark.createDataFrame([(t, False) for t in trusted], "text string, toxic boolean")
+    found = {r.doc_id: r.perplexity for r in scored(docs, known.select("text"), known, common).collect()}
+    assert found.pop(5) is None and found.pop(6) is None
+    assert found == {None if i == 7 else i: pytest.approx(_perplexity(t, trusted), rel=1e-6) for i, t in enumerate(texts) if t}
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, odd, tmp_path):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     clash = docs.withColumn("taken", F.lit("x")).withColumn("removed", F.lit(1))
